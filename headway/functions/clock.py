@@ -30,27 +30,42 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _valid(c: Column) -> Column:
+    return c.rlike(CLOCK_PATTERN)
+
+
 def clock_raw_hour(clock) -> Column:
     """Hour digits of a valid clock as an int, else null (no wrap)."""
     c = _col(clock)
-    return F.when(c.rlike(CLOCK_PATTERN), F.regexp_extract(c, CLOCK_PATTERN, 1).cast("int"))
+    return F.when(_valid(c), F.substring_index(c, ":", 1).cast("int"))
 
 
 def clock_minute_of_hour(clock) -> Column:
+    """Minute digits of a valid clock (the two characters before ``:SS``)."""
     c = _col(clock)
-    return F.when(c.rlike(CLOCK_PATTERN), F.regexp_extract(c, CLOCK_PATTERN, 2).cast("int"))
+    return F.when(_valid(c), F.substring(c, -5, 2).cast("int"))
 
 
 def service_minute(clock) -> Column:
-    """Minutes since the start of the service day, never wrapped."""
-    return clock_raw_hour(clock) * 60 + clock_minute_of_hour(clock)
+    """Minutes since the start of the service day, never wrapped.
+
+    One pattern test per clock; hour and minute are then cut by position,
+    which the pattern has already validated.
+    """
+    c = _col(clock)
+    return F.when(_valid(c), F.substring_index(c, ":", 1).cast("int") * 60
+                  + F.substring(c, -5, 2).cast("int"))
+
+
+def wrap_minute(minute) -> Column:
+    """Subtract a day once from a service minute of hour 24 or later."""
+    m = _col(minute)
+    return F.when(m >= MINUTES_PER_DAY, m - MINUTES_PER_DAY).otherwise(m)
 
 
 def wrapped_minute(clock) -> Column:
     """Minute of the day, with 1440 subtracted once when the hour is 24 or more."""
-    h = clock_raw_hour(clock)
-    m = service_minute(clock)
-    return F.when(h >= 24, m - MINUTES_PER_DAY).otherwise(m)
+    return wrap_minute(service_minute(clock))
 
 
 def clock_hour(clock) -> Column:

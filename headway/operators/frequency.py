@@ -14,23 +14,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.clock import clock_hour, hour_label, window_label, wrapped_minute
-from headway.operators.rows import ROUTE_KEY, TRIP_KEY, unique_routes, unique_trips
+from headway.operators.rows import ROUTE_KEY, TRIP_KEY, distinct_visits, unique_routes, unique_trips
 
 
 # --- windows ---------------------------------------------------------------
 
-def window_id(clock, span_minutes: int = 60, day_start: int = 0, day_end: int = 24):
-    """Window number (from 1) of a clock's wrapped minute, or null."""
-    m = wrapped_minute(clock) - F.lit(day_start * 60)
+def window_of_minute(minute, span_minutes: int = 60, day_start: int = 0, day_end: int = 24):
+    """Window number (from 1) of a wrapped minute, or null outside whole windows."""
+    m = (F.col(minute) if isinstance(minute, str) else minute) - F.lit(day_start * 60)
     idx = F.floor(m / F.lit(span_minutes))
     whole = (m >= 0) & ((idx + 1) * span_minutes <= (day_end - day_start) * 60)
-    return F.when(m.isNotNull() & whole, (idx + 1).cast("int"))
+    return F.when(whole, (idx + 1).cast("int"))
 
 
 def assign_window(visits: DataFrame, span_minutes: int = 60, day_start: int = 0,
                   day_end: int = 24, clock: str = "arrival_time") -> DataFrame:
-    """Add ``window_id`` for each row's wrapped arrival."""
-    return visits.withColumn("window_id", window_id(clock, span_minutes, day_start, day_end))
+    """Add ``window_id`` for each row's wrapped arrival.
+
+    The wrapped minute is materialised first so the clock is parsed once.
+    """
+    return (visits.withColumn("_wrapped_minute", wrapped_minute(clock))
+            .withColumn("window_id", window_of_minute("_wrapped_minute", span_minutes, day_start, day_end))
+            .drop("_wrapped_minute"))
 
 
 def window_grid(spark, span_minutes: int = 60, day_start: int = 0, day_end: int = 24) -> DataFrame:
@@ -92,7 +97,7 @@ def trip_origins(stop_times: DataFrame, trips: DataFrame, direction_id: int = 0)
     A trip numbered from 0 or in steps of 10 is represented by its visit
     numbered 1, if any, and is otherwise absent.
     """
-    starts = stop_times.where(F.col("stop_sequence") == 1).dropDuplicates()
+    starts = distinct_visits(stop_times.where(F.col("stop_sequence") == 1))
     t = (unique_trips(trips).where(F.col("direction_id") == direction_id)
          .select(*TRIP_KEY, "route_id", "service_id", "direction_id"))
     return starts.join(t, TRIP_KEY, "inner")
@@ -101,7 +106,7 @@ def trip_origins(stop_times: DataFrame, trips: DataFrame, direction_id: int = 0)
 def trips_per_hour(stop_times: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Direction-0 trip starts of each feed's busiest service, per route and
     wrapped arrival hour, with the hour's ``H:00`` label."""
-    starts = stop_times.where(F.col("stop_sequence") == 1).dropDuplicates()
+    starts = distinct_visits(stop_times.where(F.col("stop_sequence") == 1))
     t = busiest_service_trips(trips).where(F.col("direction_id") == 0).select(*TRIP_KEY, "route_id")
     r = unique_routes(routes).select(*ROUTE_KEY, "route_short_name")
     counted = (starts.join(t, TRIP_KEY, "inner")
@@ -115,7 +120,7 @@ def trips_per_hour(stop_times: DataFrame, trips: DataFrame, routes: DataFrame) -
 def line_frequency(stop_times: DataFrame, trips: DataFrame, span_minutes: int = 60,
                    service_id: str = "1", direction_id: int = 0) -> DataFrame:
     """Trip starts per route and window for one service and direction."""
-    starts = stop_times.where(F.col("stop_sequence") == 1).dropDuplicates()
+    starts = distinct_visits(stop_times.where(F.col("stop_sequence") == 1))
     t = (unique_trips(trips).where((F.col("service_id") == service_id)
                                    & (F.col("direction_id") == direction_id))
          .select(*TRIP_KEY, "route_id"))
@@ -140,7 +145,7 @@ def for_route_name(stop_times: DataFrame, trips: DataFrame, routes: DataFrame,
     t = (unique_trips(trips).where((F.col("service_id") == service_id)
                                    & (F.col("direction_id") == direction_id))
          .select(*TRIP_KEY, "route_id").join(chosen, ROUTE_KEY, "left_semi"))
-    starts = stop_times.where(F.col("stop_sequence") == 1).dropDuplicates()
+    starts = distinct_visits(stop_times.where(F.col("stop_sequence") == 1))
     return starts.join(t, TRIP_KEY, "inner").select("feed_id", "route_id", "trip_id", "arrival_time")
 
 
@@ -149,7 +154,7 @@ def for_route_name(stop_times: DataFrame, trips: DataFrame, routes: DataFrame,
 def service_visits(stop_times: DataFrame, trips: DataFrame, service_id: str = "1") -> DataFrame:
     """Distinct visits of trips in one service."""
     t = trips.where(F.col("service_id") == service_id).select(*TRIP_KEY)
-    return stop_times.join(t, TRIP_KEY, "left_semi").dropDuplicates()
+    return distinct_visits(stop_times.join(t, TRIP_KEY, "left_semi"))
 
 
 def stop_frequency(stop_times: DataFrame, trips: DataFrame, span_minutes: int = 60,

@@ -25,7 +25,13 @@ def visit_order():
 
 
 def distinct_visits(stop_times: DataFrame) -> DataFrame:
-    """Distinct ``stop_times`` rows, hash-partitioned by ``(feed_id, trip_id)``."""
+    """Distinct ``stop_times`` rows, hash-partitioned by ``(feed_id, trip_id)``.
+
+    Exact repeats are rare, so a map-side partial de-duplication would buy
+    nothing; the rows are shuffled by trip once and de-duplicated there.  When
+    the input already comes out of a sort-merge join on the trip key, Spark
+    drops the extra repartition and reuses the join's partitioning.
+    """
     return stop_times.repartition(*TRIP_KEY).dropDuplicates()
 
 
