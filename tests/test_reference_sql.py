@@ -1,0 +1,105 @@
+"""Each job against its reference SQL run in DuckDB over the same tables."""
+
+import pytest
+
+from headway.plans import costing, frequency, quality, timetable, versions, zones
+from headway.testing import compare, duckdb_connection
+
+CASES = {
+    "trips_per_service": (frequency.trips_per_service, frequency.TRIPS_PER_SERVICE_SQL),
+    "busiest_service": (frequency.busiest_service, frequency.BUSIEST_SERVICE_SQL),
+    "busiest_service_visits": (frequency.busiest_service_visits, frequency.BUSIEST_SERVICE_VISITS_SQL),
+    "trip_origins": (frequency.trip_origins, frequency.TRIP_ORIGINS_SQL),
+    "trips_per_hour": (frequency.trips_per_hour, frequency.TRIPS_PER_HOUR_SQL),
+    "assign_window": (frequency.assign_window, frequency.ASSIGN_WINDOW_SQL),
+    "stop_frequency": (frequency.stop_frequency, frequency.STOP_FREQUENCY_SQL),
+    "stop_route_frequency": (frequency.stop_route_frequency, frequency.STOP_ROUTE_FREQUENCY_SQL),
+    "line_frequency": (frequency.line_frequency, frequency.LINE_FREQUENCY_SQL),
+    "labelled_windows": (frequency.labelled_windows, frequency.LABELLED_WINDOWS_SQL),
+    "peak_window_per_route": (frequency.peak_window_per_route, frequency.PEAK_WINDOW_PER_ROUTE_SQL),
+    "busiest_stops_top10": (frequency.busiest_stops_top10, frequency.BUSIEST_STOPS_TOP10_SQL),
+    "frequency_series": (frequency.frequency_series, frequency.FREQUENCY_SERIES_SQL),
+    "stop_overlay_series": (frequency.stop_overlay_series, frequency.STOP_OVERLAY_SERIES_SQL),
+    "route_lookup": (frequency.route_lookup, frequency.ROUTE_LOOKUP_SQL),
+    "timetable": (timetable.timetable, timetable.TIMETABLE_SQL),
+    "trips_with_routes": (timetable.trips_with_routes, timetable.TRIPS_WITH_ROUTES_SQL),
+    "surrogate_keys": (timetable.surrogate_keys, timetable.SURROGATE_KEYS_SQL),
+    "compact_timetable": (timetable.compact_timetable, timetable.COMPACT_TIMETABLE_SQL),
+    "natural_left_join": (timetable.natural_left_join, timetable.NATURAL_LEFT_JOIN_SQL),
+    "route_names": (timetable.route_names, timetable.ROUTE_NAMES_SQL),
+    "preview_rows": (timetable.preview_rows, timetable.PREVIEW_ROWS_SQL),
+    "service_filter": (timetable.service_filter, timetable.SERVICE_FILTER_SQL),
+    "stop_filter": (timetable.stop_filter, timetable.STOP_FILTER_SQL),
+    "route_filter": (timetable.route_filter, timetable.ROUTE_FILTER_SQL),
+    "route_color": (timetable.route_color, timetable.ROUTE_COLOR_SQL),
+    "clock_hour": (timetable.clock_hour, timetable.CLOCK_HOUR_SQL),
+    "wrapped_hours": (timetable.wrapped_hours, timetable.WRAPPED_HOURS_SQL),
+    "service_hours": (timetable.service_hours, timetable.SERVICE_HOURS_SQL),
+    "hour_label": (timetable.hour_label, timetable.HOUR_LABEL_SQL),
+    "stop_number": (timetable.stop_number, timetable.STOP_NUMBER_SQL),
+    "stop_shape_key": (timetable.stop_shape_key, timetable.STOP_SHAPE_KEY_SQL),
+    "current_bus_stops": (zones.current_bus_stops, zones.CURRENT_BUS_STOPS_SQL),
+    "zoned_stop_times": (zones.zoned_stop_times, zones.ZONED_STOP_TIMES_SQL),
+    "unmatched_stops": (zones.unmatched_stops, zones.UNMATCHED_STOPS_SQL),
+    "unzoned_visits": (zones.unzoned_visits, zones.UNZONED_VISITS_SQL),
+    "trip_boundaries": (zones.trip_boundaries, zones.TRIP_BOUNDARIES_SQL),
+    "zone_neighbours": (zones.zone_neighbours, zones.ZONE_NEIGHBOURS_SQL),
+    "zone_breaks": (zones.zone_breaks, zones.ZONE_BREAKS_SQL),
+    "segment_hours": (zones.segment_hours, zones.SEGMENT_HOURS_SQL),
+    "break_point_count": (zones.break_point_count, zones.BREAK_POINT_COUNT_SQL),
+    "labelled_segments": (zones.labelled_segments, zones.LABELLED_SEGMENTS_SQL),
+    "trip_zone_hours": (zones.trip_zone_hours, zones.TRIP_ZONE_HOURS_SQL),
+    "route_zone_hours": (zones.route_zone_hours, zones.ROUTE_ZONE_HOURS_SQL),
+    "register_zone_changes": (zones.register_zone_changes, zones.REGISTER_ZONE_CHANGES_SQL),
+    "cost_segments": (costing.cost_segments, costing.COST_SEGMENTS_SQL),
+    "cost_selection": (costing.cost_selection, costing.COST_SELECTION_SQL),
+    "daily_cost": (costing.daily_cost, costing.DAILY_COST_SQL),
+    "zone_route_day_cost": (costing.zone_route_day_cost, costing.ZONE_ROUTE_DAY_COST_SQL),
+    "segment_cost": (costing.segment_cost, costing.SEGMENT_COST_SQL),
+    "annualised_hours": (costing.annualised_hours, costing.ANNUALISED_HOURS_SQL),
+    "yearly_hours": (costing.yearly_hours, costing.YEARLY_HOURS_SQL),
+    "yearly_cost": (costing.yearly_cost, costing.YEARLY_COST_SQL),
+    "latest_feed_versions": (versions.latest_feed_versions, versions.LATEST_FEED_VERSIONS_SQL),
+    "current_feed_merge": (versions.current_feed_merge, versions.CURRENT_FEED_MERGE_SQL),
+    "operator_zone_cost": (versions.operator_zone_cost, versions.OPERATOR_ZONE_COST_SQL),
+    "version_hours_change": (versions.version_hours_change, versions.VERSION_HOURS_CHANGE_SQL),
+    "feed_quality_report": (quality.feed_quality_report, quality.FEED_QUALITY_REPORT_SQL),
+    "table_profile": (quality.table_profile, quality.TABLE_PROFILE_SQL),
+}
+
+# Jobs also checked on the copy with nulls, repeated rows and repeated keys.
+ODD_CASES = ["trips_per_hour", "stop_frequency", "stop_route_frequency", "line_frequency",
+             "busiest_service_visits", "zoned_stop_times", "zone_breaks", "segment_hours",
+             "route_zone_hours", "trip_zone_hours", "daily_cost", "yearly_cost", "unmatched_stops",
+             "natural_left_join", "feed_quality_report", "latest_feed_versions", "register_zone_changes"]
+
+
+@pytest.fixture(scope="module")
+def small_db(small_dir):
+    return duckdb_connection(small_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_db(odd_dir):
+    return duckdb_connection(odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, small_dir, small_db, name):
+    job, sql = CASES[name]
+    ok, msg = compare(job(spark, small_dir), small_db, sql)
+    assert ok, msg
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_db, name):
+    job, sql = CASES[name]
+    ok, msg = compare(job(spark, odd_dir), odd_db, sql)
+    assert ok, msg
+
+
+def test_route_lookup_with_existing_short_name(spark, odd_dir, odd_db):
+    got = frequency.route_lookup(spark, odd_dir, short_name="16A")
+    ok, msg = compare(got, odd_db, frequency.ROUTE_LOOKUP_SQL.replace("'16'", "'16A'"))
+    assert ok, msg
+    assert got.count() > 0
