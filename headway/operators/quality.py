@@ -13,6 +13,7 @@ from headway.functions.clock import CLOCK_PATTERN, clock_raw_hour
 from headway.functions.keys import stop_number
 from headway.operators.rows import TRIP_KEY
 from headway.operators.zones import current_bus_stops
+from headway.session import ship_headway
 
 
 def feed_quality_report(stop_times: DataFrame, trips: DataFrame, stop_zones: DataFrame) -> DataFrame:
@@ -84,6 +85,7 @@ def _order_statistics(df: DataFrame, column: str, ranks: Sequence[int]) -> dict[
         if out:
             yield pd.DataFrame(out, columns=["rank", "value"])
 
+    ship_headway(df.sparkSession)
     found = staged.mapInPandas(pick, "rank long, value double").collect()
     return {row["rank"]: row["value"] for row in found}
 

@@ -86,3 +86,40 @@ def is_local(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, module) -> None:
+    """Make a pure-Python package importable by executor Python workers.
+
+    Jobs that run Python on executors (file parsing, sketches) pickle
+    functions that refer to this package.  When the package is not installed
+    on the workers, it is zipped once per application into the shared scratch
+    folder and added with ``addPyFile``.
+    """
+    import zipfile
+    sc = spark.sparkContext
+    package_dir = os.path.dirname(os.path.abspath(module.__file__))
+    key = (sc.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(package_dir)
+    name = os.path.basename(package_dir)
+    target = local_path(new_scratch_dir(spark, f"pyfiles-{name}"))
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, f"{name}.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
+def ship_headway(spark: SparkSession) -> None:
+    import headway
+    ship_package(spark, headway)
