@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import json
 
 import pandas as pd
@@ -91,7 +92,9 @@ def _trip_state_update(key, batches, state):
     new = pd.concat(list(batches), ignore_index=True)
     if state.exists:
         saved, old_contribution = state.get
-        old_rows = pd.read_json(saved, orient="split", dtype=False)
+        # Keep clocks as text: without these flags pandas parses "*_time" columns as dates.
+        old_rows = pd.read_json(io.StringIO(saved), orient="split", dtype=False, convert_dates=False,
+                                keep_default_dates=False, precise_float=True)
         rows = pd.concat([old_rows, new], ignore_index=True)
         old = json.loads(old_contribution)
     else:
