@@ -59,7 +59,7 @@ def yearly_cost(spark: SparkSession, data_dir: str, by=("zone",), hourly_cost: f
     return cs.yearly_cost(cs.yearly_hours(seg), by, hourly_cost, day_types, routes)
 
 
-# --- reference SQL (DuckDB), used by the tests -------------------------------------
+# --- expected-result SQL (DuckDB), used by the tests -------------------------------------
 
 COST_SEGMENTS_SQL = f"""WITH {q.SEGMENTS}
 SELECT feed_id, route, trip, zone, hours, day_type FROM cost_segments"""

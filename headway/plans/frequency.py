@@ -88,7 +88,7 @@ def route_lookup(spark: SparkSession, data_dir: str, short_name: str = "16") ->
     return fq.for_route_name(t.stop_times, t.trips, t.routes, short_name)
 
 
-# --- reference SQL (DuckDB), used by the tests -------------------------------------
+# --- expected-result SQL (DuckDB), used by the tests -------------------------------------
 
 TRIPS_PER_SERVICE_SQL = """
 SELECT feed_id, service_id, count(DISTINCT trip_id) AS n FROM trips GROUP BY feed_id, service_id"""

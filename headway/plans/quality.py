@@ -18,7 +18,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.table_profile(open_tables(spark, data_dir).stop_times)
 
 
-# --- reference SQL (DuckDB), used by the tests -------------------------------------
+# --- expected-result SQL (DuckDB), used by the tests -------------------------------------
 
 FEED_QUALITY_REPORT_SQL = f"""
 WITH per_feed AS (

@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL used to test the jobs.
+"""Shared pieces of the expected-result SQL used to test the jobs.
 
-The reference queries are plain SQL (valid in DuckDB) over the tables as
+The expected-result queries are plain SQL (valid in DuckDB) over the tables as
 views under their own names.  These helpers spell out the clock, stop-number
 and zone rules once; each job module holds the full query text for its jobs.
 """

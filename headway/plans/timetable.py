@@ -114,7 +114,7 @@ def stop_shape_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB), used by the tests -------------------------------------
+# --- expected-result SQL (DuckDB), used by the tests -------------------------------------
 
 TIMETABLE_SQL = f"""WITH {q.UNIQUE_TRIPS}
 SELECT s.feed_id, s.trip_id, s.stop_sequence, s.stop_id, s.arrival_time, s.departure_time,

@@ -118,7 +118,7 @@ def zone_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return zn.zone_register(open_tables(spark, data_dir).stop_zones)
 
 
-# --- reference SQL (DuckDB), used by the tests -------------------------------------
+# --- expected-result SQL (DuckDB), used by the tests -------------------------------------
 
 CURRENT_BUS_STOPS_SQL = """
 SELECT StopPointNumber, StopPointId, StopPointName, StopPointDisplayName, TariffZoneKey,

@@ -1,4 +1,4 @@
-"""Helpers for comparing a job's DataFrame with reference SQL run in DuckDB."""
+"""Helpers for comparing a job's DataFrame with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def canonical_rows(rows) -> list[tuple]:
 
 
 def compare(spark_df, con, sql: str) -> tuple[bool, str]:
-    """Compare a Spark result with reference SQL as multisets of rows."""
+    """Compare a Spark result with expected-result SQL as multisets of rows."""
     got_cols = spark_df.columns
     got = canonical_rows([tuple(r) for r in spark_df.collect()])
     rel = con.execute(sql)

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL run in DuckDB over the same tables."""
+"""Each job against its expected-result SQL run in DuckDB over the same tables."""
 
 import pytest
 
@@ -85,14 +85,14 @@ def odd_db(odd_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, small_dir, small_db, name):
+def test_matches_expected_sql(spark, small_dir, small_db, name):
     job, sql = CASES[name]
     ok, msg = compare(job(spark, small_dir), small_db, sql)
     assert ok, msg
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_db, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, odd_db, name):
     job, sql = CASES[name]
     ok, msg = compare(job(spark, odd_dir), odd_db, sql)
     assert ok, msg
