@@ -42,3 +42,19 @@ def cost_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write today's daily cost report and return it as read back."""
     path = export_daily_cost(spark, data_dir, new_scratch_dir(spark, "reports"))
     return read_csv(spark, path, "row int, feed_id string, zone string, hours double, cost double")
+
+
+# --- expected-result SQL (DuckDB), used by the tests -------------------------------
+
+CSV_EXPORT_SQL = """
+SELECT feed_id, route_id, service_id, trip_id, trip_headsign, direction_id, shape_id FROM trips"""
+
+
+def _cost_report_sql() -> str:
+    from headway.plans.costing import DAILY_COST_SQL
+    body = DAILY_COST_SQL.split("WITH", 1)[1]
+    return (f"WITH daily AS (WITH{body}) SELECT CAST(row_number() OVER (ORDER BY feed_id, zone) AS INTEGER) AS row, "
+            f"feed_id, zone, hours, cost FROM daily")
+
+
+COST_REPORT_EXPORT_SQL = _cost_report_sql()

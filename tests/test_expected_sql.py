@@ -2,7 +2,7 @@
 
 import pytest
 
-from headway.plans import costing, frequency, quality, timetable, versions, zones
+from headway.plans import costing, exports, ingest, frequency, quality, timetable, versions, zones
 from headway.testing import compare, duckdb_connection
 
 CASES = {
@@ -65,6 +65,9 @@ CASES = {
     "version_hours_change": (versions.version_hours_change, versions.VERSION_HOURS_CHANGE_SQL),
     "feed_quality_report": (quality.feed_quality_report, quality.FEED_QUALITY_REPORT_SQL),
     "table_profile": (quality.table_profile, quality.TABLE_PROFILE_SQL),
+    "csv_export": (exports.csv_export, exports.CSV_EXPORT_SQL),
+    "cost_report_export": (exports.cost_report_export, exports.COST_REPORT_EXPORT_SQL),
+    "zone_register_ingest": (ingest.zone_register_ingest, ingest.ZONE_REGISTER_INGEST_SQL),
 }
 
 # Jobs also checked on the copy with nulls, repeated rows and repeated keys.
