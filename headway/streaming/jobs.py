@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import json
+import math
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -55,53 +56,80 @@ TRIP_STATE_SCHEMA = "visits string, contribution string"
 CLOCK = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
 
 
-def _minute(text: pd.Series) -> pd.Series:
-    parts = text.astype("string").str.extract(CLOCK)
-    return pd.to_numeric(parts[0]) * 60 + pd.to_numeric(parts[1])
+_CLOCK_RE = re.compile(CLOCK)
+STATE_COLUMNS = VISIT_COLUMNS + ["TariffZoneNumber", "TariffZoneDisplayName", "route_long_name"]
 
 
-def trip_zone_contribution(rows: pd.DataFrame) -> dict:
-    """Per ``(route_long_name, zone)`` of one trip's distinct visits:
-    ``[minutes, null segments, segments]`` by the break rules of the batch job."""
-    v = rows.drop_duplicates(subset=VISIT_COLUMNS).copy()
-    v = v.sort_values(["stop_sequence", "stop_id", "arrival_time"], na_position="first", kind="mergesort")
-    zone = v["TariffZoneNumber"]
-    prev_zone = zone.shift(1).fillna(zone)
-    next_zone = zone.shift(-1).fillna(zone)
+def _clean(v):
+    """Missing values as ``None`` (pandas gives NaN), so rows compare equal."""
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
+def _minute(text):
+    m = _CLOCK_RE.match(text) if isinstance(text, str) else None
+    return int(m.group(1)) * 60 + int(m.group(2)) if m else None
+
+
+def _nulls_first(v):
+    return (v is not None, v if v is not None else 0)
+
+
+def trip_zone_contribution(rows: list) -> dict:
+    """Per ``(route_long_name, zone)`` of one trip's distinct visits (tuples in
+    ``STATE_COLUMNS`` order): ``[minutes, null segments, segments]``, by the
+    same break rules as the batch job."""
+    seq, stop, arr = (STATE_COLUMNS.index(c) for c in ("stop_sequence", "stop_id", "arrival_time"))
+    zi, zn, rl = (STATE_COLUMNS.index(c) for c in ("TariffZoneNumber", "TariffZoneDisplayName", "route_long_name"))
+    v = sorted(rows, key=lambda r: (_nulls_first(r[seq]), _nulls_first(r[stop]), _nulls_first(r[arr])))
     n = len(v)
-    pos = pd.Series(range(n), index=v.index)
-    first, last = pos == 0, pos == n - 1
-    is_break = zone.notna() & (first | last | (zone != prev_zone) | (zone != next_zone))
-    b = v[is_break].copy()
-    if b.empty:
-        return {}
-    b["_minute"] = _minute(b["arrival_time"]).values
-    nxt = b["_minute"].shift(-1)
-    minutes = nxt - b["_minute"]
-    minutes.iloc[-1] = 0
-    b["_minutes"] = minutes
+    breaks = []
+    for i, r in enumerate(v):
+        z = r[zi]
+        if z is None:
+            continue
+        prev = v[i - 1][zi] if i > 0 and v[i - 1][zi] is not None else z
+        nxt = v[i + 1][zi] if i < n - 1 and v[i + 1][zi] is not None else z
+        if i == 0 or i == n - 1 or z != prev or z != nxt:
+            breaks.append(r)
     out = {}
-    for (route, zname), g in b.groupby(["route_long_name", "TariffZoneDisplayName"], dropna=False):
-        key = json.dumps([None if pd.isna(route) else route, None if pd.isna(zname) else zname])
-        out[key] = [int(g["_minutes"].sum(skipna=True)), int(g["_minutes"].isna().sum()), int(len(g))]
+    for j, r in enumerate(breaks):
+        if j == len(breaks) - 1:
+            minutes = 0
+        else:
+            a, b = _minute(r[arr]), _minute(breaks[j + 1][arr])
+            minutes = None if a is None or b is None else b - a
+        key = json.dumps([r[rl], r[zn]])
+        acc = out.setdefault(key, [0, 0, 0])
+        if minutes is None:
+            acc[1] += 1
+        else:
+            acc[0] += minutes
+        acc[2] += 1
     return out
 
 
 def _trip_state_update(key, batches, state):
     feed_id = key[0]
-    new = pd.concat(list(batches), ignore_index=True)
+    rows = {}
     if state.exists:
         saved, old_contribution = state.get
-        # Keep clocks as text: without these flags pandas parses "*_time" columns as dates.
-        old_rows = pd.read_json(io.StringIO(saved), orient="split", dtype=False, convert_dates=False,
-                                keep_default_dates=False, precise_float=True)
-        rows = pd.concat([old_rows, new], ignore_index=True)
+        for r in json.loads(saved):
+            rows.setdefault(tuple(r[:len(VISIT_COLUMNS)]), tuple(r))
         old = json.loads(old_contribution)
     else:
-        rows, old = new, {}
-    rows = rows.drop_duplicates(subset=VISIT_COLUMNS)
-    current = trip_zone_contribution(rows)
-    state.update((rows.to_json(orient="split", index=False), json.dumps(current)))
+        old = {}
+    for pdf in batches:
+        for rec in pdf[STATE_COLUMNS].itertuples(index=False, name=None):
+            r = tuple(_clean(x) for x in rec)
+            rows.setdefault(r[:len(VISIT_COLUMNS)], r)
+    current = trip_zone_contribution(list(rows.values()))
+    state.update((json.dumps(list(rows.values())), json.dumps(current)))
     deltas = []
     for k in set(old) | set(current):
         o, c = old.get(k, [0, 0, 0]), current.get(k, [0, 0, 0])
@@ -128,8 +156,7 @@ def zone_hour_deltas(visits: DataFrame, trips: DataFrame, routes: DataFrame,
               .join(unique_routes(routes).select(*ROUTE_KEY, "route_long_name"), ROUTE_KEY, "left")
               .select(*TRIP_KEY, "route_long_name"))
     zoned = zone_of_visits(visits.select(*TRIP_KEY, *VISIT_COLUMNS), zone_register(stop_zones))
-    labelled = zoned.join(labels, TRIP_KEY, "left").select(
-        *TRIP_KEY, *VISIT_COLUMNS, "TariffZoneNumber", "TariffZoneDisplayName", "route_long_name")
+    labelled = zoned.join(labels, TRIP_KEY, "left").select(*TRIP_KEY, *STATE_COLUMNS)
     return labelled.groupBy(*TRIP_KEY).applyInPandasWithState(
         _trip_state_update, DELTA_SCHEMA, TRIP_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
