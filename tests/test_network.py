@@ -109,8 +109,7 @@ def test_zone_guess_held_out_accuracy(spark):
     """Hide a share of labelled stops and predict their zones from the rest;
     the nearest-stop rule must beat always guessing the commonest zone."""
     import os
-    from conftest import data_root
-    small_dir = os.path.join(data_root(), "sf0.01")
+    small_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     from headway.plans.network import zone_labels_and_targets
     from headway.sources.tables import open_tables
     from pyspark.sql import functions as F
