@@ -58,3 +58,34 @@ def _cost_report_sql() -> str:
 
 
 COST_REPORT_EXPORT_SQL = _cost_report_sql()
+
+
+def export_trips_per_hour(spark: SparkSession, data_dir: str, path: str) -> str:
+    """Write trips per route and hour as CSV (header, nulls as ``NA``)."""
+    from headway.plans.frequency import trips_per_hour
+    return write_csv(trips_per_hour(spark, data_dir), path)
+
+
+def export_stop_frequency(spark: SparkSession, data_dir: str, path: str, span_minutes: int = 60,
+                          service_id: str = "1") -> str:
+    """Write arrivals per stop and window as CSV."""
+    from headway.plans.frequency import stop_frequency
+    return write_csv(stop_frequency(spark, data_dir, span_minutes, service_id), path)
+
+
+def export_unmatched_stops(spark: SparkSession, data_dir: str, path: str) -> str:
+    """Write the visited stops without a zone key as CSV, for the register owners."""
+    from headway.plans.zones import unmatched_stops
+    return write_csv(unmatched_stops(spark, data_dir), path)
+
+
+def run_zone_costing(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """The costing script end to end: export the unmatched-stop audit and write
+    the route-zone hours (parquet) and the trip-zone hours (parquet)."""
+    from headway.plans.zones import route_zone_hours, trip_zone_hours
+    out = out_dir.rstrip("/")
+    paths = {"unmatched_stops": export_unmatched_stops(spark, data_dir, f"{out}/unmatched_stops.csv"),
+             "route_zone_hours": f"{out}/route_zone_hours", "trip_zone_hours": f"{out}/trip_zone_hours"}
+    route_zone_hours(spark, data_dir).write.mode("overwrite").parquet(paths["route_zone_hours"])
+    trip_zone_hours(spark, data_dir).write.mode("overwrite").parquet(paths["trip_zone_hours"])
+    return paths

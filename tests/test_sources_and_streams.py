@@ -101,3 +101,14 @@ def test_current_versions_stream(spark, small_dir, tmp_path):
     got = jobs.current_versions_table(spark, out)
     want = versions.latest_feed_versions(spark, small_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_trips_per_hour_csv_keeps_nulls(spark, odd_dir, tmp_path):
+    from headway.sources.sinks import read_csv
+    path = exports.export_trips_per_hour(spark, odd_dir, str(tmp_path / "tph.csv"))
+    back = read_csv(spark, path, "feed_id string, route_id string, route_short_name string, arrival_hour int, "
+                                 "time_window string, n long")
+    want = frequency.trips_per_hour(spark, odd_dir)
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    text = "".join(open(p, encoding="utf-8").read() for p in (tmp_path / "tph.csv").glob("part-*"))
+    assert text.startswith("feed_id,route_id,route_short_name,arrival_hour,time_window,n")
