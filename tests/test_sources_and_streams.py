@@ -109,6 +109,7 @@ def test_trips_per_hour_csv_keeps_nulls(spark, odd_dir, tmp_path):
     back = read_csv(spark, path, "feed_id string, route_id string, route_short_name string, arrival_hour int, "
                                  "time_window string, n long")
     want = frequency.trips_per_hour(spark, odd_dir)
-    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    from headway.testing import canonical_rows
+    assert canonical_rows(back.collect()) == canonical_rows(want.collect())
     text = "".join(open(p, encoding="utf-8").read() for p in (tmp_path / "tph.csv").glob("part-*"))
     assert text.startswith("feed_id,route_id,route_short_name,arrival_hour,time_window,n")
