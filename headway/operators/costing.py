@@ -24,8 +24,8 @@ GROUP_KEYS = ("zone", "route", "day_type")
 def labelled_segments(segments: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Segments with their trip's service and route and the route's names;
     a missing trip or route gives nulls and never drops a segment."""
-    t = unique_trips(trips).select(*TRIP_KEY, "service_id", "route_id")
-    r = unique_routes(routes).select(*ROUTE_KEY, "route_short_name", "route_long_name")
+    t = unique_trips(trips, "service_id", "route_id")
+    r = unique_routes(routes, "route_short_name", "route_long_name")
     return segments.join(t, TRIP_KEY, "left").join(r, ROUTE_KEY, "left")
 
 

@@ -79,7 +79,8 @@ def busiest_service_trips(trips: DataFrame) -> DataFrame:
     The busiest-service table has one row per feed, so it is broadcast.
     """
     top = busiest_service(trips).select("feed_id", "service_id")
-    return unique_trips(trips).join(F.broadcast(top), ["feed_id", "service_id"], "left_semi")
+    return (unique_trips(trips, "service_id", "route_id", "direction_id")
+            .join(F.broadcast(top), ["feed_id", "service_id"], "left_semi"))
 
 
 def for_busiest_service(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
@@ -98,7 +99,8 @@ def trip_origins(stop_times: DataFrame, trips: DataFrame, direction_id: int = 0)
     numbered 1, if any, and is otherwise absent.
     """
     starts = distinct_visits(stop_times.where(F.col("stop_sequence") == 1))
-    t = (unique_trips(trips).where(F.col("direction_id") == direction_id)
+    t = (unique_trips(trips, "route_id", "service_id", "direction_id")
+         .where(F.col("direction_id") == direction_id)
          .select(*TRIP_KEY, "route_id", "service_id", "direction_id"))
     return starts.join(t, TRIP_KEY, "inner")
 
@@ -108,7 +110,7 @@ def trips_per_hour(stop_times: DataFrame, trips: DataFrame, routes: DataFrame) -
     wrapped arrival hour, with the hour's ``H:00`` label."""
     starts = distinct_visits(stop_times.where(F.col("stop_sequence") == 1))
     t = busiest_service_trips(trips).where(F.col("direction_id") == 0).select(*TRIP_KEY, "route_id")
-    r = unique_routes(routes).select(*ROUTE_KEY, "route_short_name")
+    r = unique_routes(routes, "route_short_name")
     counted = (starts.join(t, TRIP_KEY, "inner")
                .select("feed_id", "route_id", clock_hour("arrival_time").alias("arrival_hour"))
                .groupBy("feed_id", "route_id", "arrival_hour").agg(F.count(F.lit(1)).alias("n")))
@@ -121,8 +123,8 @@ def line_frequency(stop_times: DataFrame, trips: DataFrame, span_minutes: int =
                    service_id: str = "1", direction_id: int = 0) -> DataFrame:
     """Trip starts per route and window for one service and direction."""
     starts = distinct_visits(stop_times.where(F.col("stop_sequence") == 1))
-    t = (unique_trips(trips).where((F.col("service_id") == service_id)
-                                   & (F.col("direction_id") == direction_id))
+    t = (unique_trips(trips, "route_id", "service_id", "direction_id")
+         .where((F.col("service_id") == service_id) & (F.col("direction_id") == direction_id))
          .select(*TRIP_KEY, "route_id"))
     return (assign_window(starts.join(t, TRIP_KEY, "inner"), span_minutes)
             .groupBy("feed_id", "route_id", "window_id").agg(F.count(F.lit(1)).alias("n")))
@@ -142,8 +144,8 @@ def for_route_name(stop_times: DataFrame, trips: DataFrame, routes: DataFrame,
                    short_name: str = "16", service_id: str = "1", direction_id: int = 0) -> DataFrame:
     """Trip starts of every route carrying a short name (any number per feed)."""
     chosen = routes.where(F.col("route_short_name") == short_name).select(*ROUTE_KEY)
-    t = (unique_trips(trips).where((F.col("service_id") == service_id)
-                                   & (F.col("direction_id") == direction_id))
+    t = (unique_trips(trips, "route_id", "service_id", "direction_id")
+         .where((F.col("service_id") == service_id) & (F.col("direction_id") == direction_id))
          .select(*TRIP_KEY, "route_id").join(chosen, ROUTE_KEY, "left_semi"))
     starts = distinct_visits(stop_times.where(F.col("stop_sequence") == 1))
     return starts.join(t, TRIP_KEY, "inner").select("feed_id", "route_id", "trip_id", "arrival_time")
@@ -170,8 +172,8 @@ def stop_frequency(stop_times: DataFrame, trips: DataFrame, span_minutes: int =
 
 def _visits_with_short_names(stop_times, trips, routes, service_id):
     visits = service_visits(stop_times, trips, service_id)
-    t = unique_trips(trips).select(*TRIP_KEY, "route_id")
-    r = unique_routes(routes).select(*ROUTE_KEY, "route_short_name")
+    t = unique_trips(trips, "route_id")
+    r = unique_routes(routes, "route_short_name")
     return visits.join(t, TRIP_KEY, "left").join(r, ROUTE_KEY, "left")
 
 

@@ -35,12 +35,16 @@ def distinct_visits(stop_times: DataFrame) -> DataFrame:
     return stop_times.repartition(*TRIP_KEY).dropDuplicates()
 
 
-def unique_trips(trips: DataFrame) -> DataFrame:
-    return trips.dropDuplicates(TRIP_KEY)
+def unique_trips(trips: DataFrame, *columns: str) -> DataFrame:
+    """One row per trip with the given columns.  Rows sharing a trip key are
+    copies, so a hash de-duplication of just these columns is enough (and
+    cheaper than keeping an arbitrary row per key)."""
+    return trips.select(*TRIP_KEY, *columns).dropDuplicates()
 
 
-def unique_routes(routes: DataFrame) -> DataFrame:
-    return routes.dropDuplicates(ROUTE_KEY)
+def unique_routes(routes: DataFrame, *columns: str) -> DataFrame:
+    """One row per route with the given columns (rows sharing a key are copies)."""
+    return routes.select(*ROUTE_KEY, *columns).dropDuplicates()
 
 
 def trip_window():

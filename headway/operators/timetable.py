@@ -31,8 +31,8 @@ def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
 def timetable(stop_times: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Every visit with its trip's route, service and direction and the
     route's short name; a visit without a known trip or route keeps nulls."""
-    t = unique_trips(trips).select(*TRIP_KEY, "route_id", "service_id", "direction_id")
-    r = unique_routes(routes).select(*ROUTE_KEY, "route_short_name")
+    t = unique_trips(trips, "route_id", "service_id", "direction_id")
+    r = unique_routes(routes, "route_short_name")
     v = stop_times.select(*TRIP_KEY, "stop_sequence", "stop_id", "arrival_time", "departure_time")
     return (v.join(t, TRIP_KEY, "left").join(r, ROUTE_KEY, "left")
             .select("feed_id", "trip_id", "stop_sequence", "stop_id", "arrival_time",
@@ -68,7 +68,7 @@ def compact_timetable(stop_times: DataFrame, trips: DataFrame, stops: DataFrame,
                       routes: DataFrame) -> DataFrame:
     """Visits with integer stop and route keys and wrapped decimal-hour clocks."""
     stop_keys = numbered_ids(stops, "stop_id", "stop_numeric_id")
-    trip_keys = unique_trips(trips).select(*TRIP_KEY, "route_id").join(
+    trip_keys = unique_trips(trips, "route_id").join(
         numbered_ids(routes, "route_id", "route_numeric_id"), ROUTE_KEY, "left")
     return (stop_times.select(*TRIP_KEY, "stop_sequence", "stop_id", "arrival_time", "departure_time")
             .join(stop_keys, ["feed_id", "stop_id"], "left")

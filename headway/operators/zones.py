@@ -37,26 +37,26 @@ def current_bus_stops(stop_zones: DataFrame, stop_type: str = "BUSSTOP") -> Data
             .select(*REGISTER_COLUMNS))
 
 
-def _numbers_with_row_count(stop_zones: DataFrame, stop_type: str):
+def _distinct_current_rows(stop_zones: DataFrame, stop_type: str):
+    """Distinct current rows of the type, with the number of distinct rows
+    their stop number has."""
     rows = current_bus_stops(stop_zones, stop_type).dropDuplicates()
-    return rows.groupBy("StopPointNumber").agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.first(c).alias(c) for c in ZONE_COLUMNS])
+    counts = rows.groupBy("StopPointNumber").agg(F.count(F.lit(1)).alias("_rows"))
+    return rows.join(counts, "StopPointNumber")
 
 
 def zone_register(stop_zones: DataFrame, stop_type: str = "BUSSTOP") -> DataFrame:
     """One zone per stop number: numbers whose current bus-stop rows are all
     the same row (exact repeats count once).  Numbers with two different
     current rows are ambiguous and get no zone (see :func:`conflicting_numbers`)."""
-    return (_numbers_with_row_count(stop_zones, stop_type).where("_rows = 1")
+    return (_distinct_current_rows(stop_zones, stop_type).where("_rows = 1")
             .select("StopPointNumber", *ZONE_COLUMNS))
 
 
 def conflicting_numbers(stop_zones: DataFrame, stop_type: str = "BUSSTOP") -> DataFrame:
     """Stop numbers with two or more different current bus-stop rows, with all
     those rows and a reason, for quarantine."""
-    bad = _numbers_with_row_count(stop_zones, stop_type).where("_rows > 1").select("StopPointNumber")
-    return (current_bus_stops(stop_zones, stop_type).dropDuplicates()
-            .join(bad, "StopPointNumber", "left_semi")
+    return (_distinct_current_rows(stop_zones, stop_type).where("_rows > 1").drop("_rows")
             .withColumn("reason", F.lit("conflicting current rows for one stop number")))
 
 

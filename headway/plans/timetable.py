@@ -105,7 +105,7 @@ def stop_number(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_shape_key(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     from headway.operators.rows import TRIP_KEY, unique_trips
-    shapes = unique_trips(t.trips).select(*TRIP_KEY, "shape_id")
+    shapes = unique_trips(t.trips, "shape_id")
     return (t.stop_times.select(*TRIP_KEY, "stop_sequence", "stop_id")
             .join(shapes, TRIP_KEY, "left")
             .select("feed_id", "trip_id", "stop_sequence",

@@ -20,7 +20,7 @@ def current_bus_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def zoned_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit (repeats kept) with its trip's route and service and its zone."""
     t = open_tables(spark, data_dir)
-    trips = unique_trips(t.trips).select(*TRIP_KEY, "route_id", "service_id", "direction_id")
+    trips = unique_trips(t.trips, "route_id", "service_id", "direction_id")
     visits = t.stop_times.select(*TRIP_KEY, "stop_sequence", "stop_id", "arrival_time")
     return (zn.zone_of_visits(visits.join(trips, TRIP_KEY, "left"), zn.zone_register(t.stop_zones))
             .select("feed_id", "trip_id", "stop_sequence", "stop_id", "arrival_time", "route_id",
@@ -74,7 +74,7 @@ def segment_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def break_point_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct (feed, stop, shape) pairs among the breaks."""
     t = open_tables(spark, data_dir)
-    shapes = unique_trips(t.trips).select(*TRIP_KEY, "shape_id")
+    shapes = unique_trips(t.trips, "shape_id")
     pairs = (_segments(t).select(*TRIP_KEY, "stop_id").join(shapes, TRIP_KEY, "left")
              .select("feed_id", stop_shape_key("stop_id", "shape_id").alias("pair")))
     return pairs.agg(F.count_distinct("feed_id", "pair").alias("n"))
@@ -91,8 +91,8 @@ def trip_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours per trip and zone, unrounded, with route long name and service."""
     t = open_tables(spark, data_dir)
     per_trip = zn.trip_zone_minutes(_segments(t))
-    trips = unique_trips(t.trips).select(*TRIP_KEY, "service_id", "route_id")
-    routes = unique_routes(t.routes).select(*ROUTE_KEY, "route_long_name")
+    trips = unique_trips(t.trips, "service_id", "route_id")
+    routes = unique_routes(t.routes, "route_long_name")
     return (per_trip.join(trips, TRIP_KEY, "left").join(routes, ROUTE_KEY, "left")
             .select("feed_id", "route_long_name", "trip_id", "TariffZoneDisplayName",
                     (F.col("minutes") / 60.0).alias("travel_hours"), "service_id"))

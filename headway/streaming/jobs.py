@@ -152,8 +152,8 @@ def zone_hour_deltas(visits: DataFrame, trips: DataFrame, routes: DataFrame,
     and the difference to the trip's previous contribution is emitted, so
     totals are restated rather than only added to.
     """
-    labels = (unique_trips(trips).select(*TRIP_KEY, "route_id")
-              .join(unique_routes(routes).select(*ROUTE_KEY, "route_long_name"), ROUTE_KEY, "left")
+    labels = (unique_trips(trips, "route_id")
+              .join(unique_routes(routes, "route_long_name"), ROUTE_KEY, "left")
               .select(*TRIP_KEY, "route_long_name"))
     zoned = zone_of_visits(visits.select(*TRIP_KEY, *VISIT_COLUMNS), zone_register(stop_zones))
     labelled = zoned.join(labels, TRIP_KEY, "left").select(*TRIP_KEY, *STATE_COLUMNS)
