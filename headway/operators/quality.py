@@ -16,29 +16,38 @@ from headway.operators.zones import current_bus_stops
 from headway.session import ship_headway
 
 
+def _weighted(cond):
+    """Visits (counting copies) that meet ``cond``."""
+    return F.sum(F.when(cond, F.col("_copies")).otherwise(0))
+
+
 def feed_quality_report(stop_times: DataFrame, trips: DataFrame, stop_zones: DataFrame) -> DataFrame:
     """Per feed: visits, exact repeats, bad and past-midnight clocks, visits of
-    unknown trips, trips without a ``stop_sequence`` 1 and unzoned stops."""
-    st = stop_times
-    per_feed = st.groupBy("feed_id").agg(
-        F.count(F.lit(1)).alias("visits"),
-        F.count_if(~F.coalesce(F.col("arrival_time").rlike(CLOCK_PATTERN), F.lit(False))).alias("bad_clock"),
-        F.count_if(clock_raw_hour("arrival_time") >= 24).alias("past_midnight"))
-    repeated = (st.groupBy(*st.columns).agg(F.count(F.lit(1)).alias("_copies"))
-                .groupBy("feed_id").agg(F.sum(F.col("_copies") - 1).alias("repeated")))
+    unknown trips, trips without a ``stop_sequence`` 1 and unzoned stops.
+
+    The visits are shuffled once, by trip: exact copies are counted there, and
+    the trip lookups reuse that partitioning; everything after works on the
+    distinct rows with their copy counts.
+    """
+    copies = (stop_times.repartition(*TRIP_KEY).groupBy(*stop_times.columns)
+              .agg(F.count(F.lit(1)).alias("_copies")))
     trip_keys = trips.select(*TRIP_KEY).dropDuplicates()
-    orphans = (st.select(*TRIP_KEY).join(trip_keys, TRIP_KEY, "left_anti")
-               .groupBy("feed_id").agg(F.count(F.lit(1)).alias("orphan_visits")))
-    origins = st.where(F.col("stop_sequence") == 1).select(*TRIP_KEY).dropDuplicates()
+    known = copies.join(trip_keys.withColumn("_known", F.lit(True)), TRIP_KEY, "left")
+    valid_clock = F.coalesce(F.col("arrival_time").rlike(CLOCK_PATTERN), F.lit(False))
+    per_feed = known.groupBy("feed_id").agg(
+        F.sum("_copies").alias("visits"),
+        F.sum(F.col("_copies") - 1).alias("repeated"),
+        _weighted(~valid_clock).alias("bad_clock"),
+        _weighted(clock_raw_hour("arrival_time") >= 24).alias("past_midnight"),
+        _weighted(F.col("_known").isNull()).alias("orphan_visits"))
+    origins = copies.where(F.col("stop_sequence") == 1).select(*TRIP_KEY).dropDuplicates()
     no_origin = (trip_keys.join(origins, TRIP_KEY, "left_anti")
                  .groupBy("feed_id").agg(F.count(F.lit(1)).alias("trips_without_origin")))
     registered = current_bus_stops(stop_zones).select("StopPointNumber").dropDuplicates()
-    stops = st.select("feed_id", "stop_id").dropDuplicates().withColumn("_n", stop_number("stop_id"))
+    stops = copies.select("feed_id", "stop_id").dropDuplicates().withColumn("_n", stop_number("stop_id"))
     unzoned = (stops.join(registered, stops["_n"] == registered["StopPointNumber"], "left_anti")
                .groupBy("feed_id").agg(F.count(F.lit(1)).alias("unzoned_stops")))
-    out = per_feed
-    for part in (repeated, orphans, no_origin, unzoned):
-        out = out.join(part, "feed_id", "left")
+    out = per_feed.join(no_origin, "feed_id", "left").join(unzoned, "feed_id", "left")
     counts = ["visits", "repeated", "bad_clock", "past_midnight", "orphan_visits",
               "trips_without_origin", "unzoned_stops"]
     return out.select("feed_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
