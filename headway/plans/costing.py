@@ -14,47 +14,56 @@ SEGMENT_COLUMNS = ["feed_id", "route", "trip", "zone", "hours", "day_type"]
 
 
 def cost_segments_of(t) -> DataFrame:
+    """The rounded costing fact table of already opened tables."""
     return cs.cost_segments(zn.zone_segments(t.stop_times, t.stop_zones), t.trips, t.routes)
 
 
 def cost_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone segment's hours rounded to hundredths, with route, trip, zone and day type."""
     return cost_segments_of(open_tables(spark, data_dir)).select(*SEGMENT_COLUMNS)
 
 
 def cost_selection(spark: SparkSession, data_dir: str, day_types=("1",), routes=None) -> DataFrame:
+    """Cost segments of the chosen day types and, if any are given, routes."""
     seg = cost_segments_of(open_tables(spark, data_dir))
     return cs.select_segments(seg, day_types, routes).select(*SEGMENT_COLUMNS)
 
 
 def daily_cost(spark: SparkSession, data_dir: str, by=("zone",), hourly_cost: float = 100,
                day_types=("1",), routes=None) -> DataFrame:
+    """Daily hours and cost per feed and chosen keys (zone by default) for the chosen day types."""
     seg = cost_segments_of(open_tables(spark, data_dir))
     return cs.daily_cost(seg, by, hourly_cost, day_types, routes)
 
 
 def zone_route_day_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily hours and cost per zone, route and day type for weekday, Saturday and Sunday service."""
     seg = cost_segments_of(open_tables(spark, data_dir))
     return cs.daily_cost(seg, ("zone", "route", "day_type"), 100, ("1", "2", "3"))
 
 
 def segment_cost(spark: SparkSession, data_dir: str, hourly_cost: float = 100) -> DataFrame:
+    """Each cost segment priced at a flat hourly rate."""
     seg = cost_segments_of(open_tables(spark, data_dir))
     return seg.select("feed_id", "trip", "zone", "hours",
                       (F.col("hours") * F.lit(hourly_cost)).alias("cost"))
 
 
 def annualised_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cost segment with its hours times the days per year of its day type."""
     seg = cost_segments_of(open_tables(spark, data_dir))
     return cs.annualised_segments(seg).select("feed_id", "trip", "zone", "day_type", "hours", "yearly")
 
 
 def yearly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly hours per feed, route, zone and day type."""
     seg = cost_segments_of(open_tables(spark, data_dir))
     return cs.yearly_hours(seg).select("feed_id", "route", "zone", "day_type", "hours")
 
 
 def yearly_cost(spark: SparkSession, data_dir: str, by=("zone",), hourly_cost: float = 100,
                 day_types=("1",), routes=None) -> DataFrame:
+    """Yearly hours and cost per feed and chosen keys for the chosen day types."""
     seg = cost_segments_of(open_tables(spark, data_dir))
     return cs.yearly_cost(cs.yearly_hours(seg), by, hourly_cost, day_types, routes)
 

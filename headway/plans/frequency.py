@@ -10,19 +10,23 @@ from headway.sources.tables import open_tables
 
 
 def trips_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trips per feed and service, both directions together."""
     return fq.trips_per_service(open_tables(spark, data_dir).trips)
 
 
 def busiest_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, the service with the most trips (ties to the smallest id as text)."""
     return fq.busiest_service(open_tables(spark, data_dir).trips)
 
 
 def busiest_service_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of trips in their feed's busiest service, with the service id."""
     t = open_tables(spark, data_dir)
     return fq.for_busiest_service(t.stop_times, t.trips)
 
 
 def trip_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-stop visits in direction 0, so a round trip counts once."""
     t = open_tables(spark, data_dir)
     return fq.trip_origins(t.stop_times, t.trips).select(
         "feed_id", "trip_id", "route_id", "service_id", "stop_id", "arrival_time")
@@ -35,6 +39,7 @@ def trips_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_window(spark: SparkSession, data_dir: str, span_minutes: int = 60) -> DataFrame:
+    """Every visit (repeats kept) with the window its wrapped arrival falls in."""
     t = open_tables(spark, data_dir)
     return fq.assign_window(t.stop_times, span_minutes).select(
         "feed_id", "trip_id", "stop_id", "stop_sequence", "arrival_time", "window_id")
@@ -42,21 +47,25 @@ def assign_window(spark: SparkSession, data_dir: str, span_minutes: int = 60) ->
 
 def stop_frequency(spark: SparkSession, data_dir: str, span_minutes: int = 60,
                    service_id: str = "1") -> DataFrame:
+    """Arrivals per stop and window for one service, all routes and directions together."""
     t = open_tables(spark, data_dir)
     return fq.stop_frequency(t.stop_times, t.trips, span_minutes, service_id)
 
 
 def stop_route_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per stop, window and route short name for weekday service."""
     t = open_tables(spark, data_dir)
     return fq.stop_route_frequency(t.stop_times, t.trips, t.routes)
 
 
 def line_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direction-0 trip starts per route and hourly window for weekday service."""
     t = open_tables(spark, data_dir)
     return fq.line_frequency(t.stop_times, t.trips)
 
 
 def labelled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly weekday arrivals per stop with the window's clock label and bounds."""
     t = open_tables(spark, data_dir)
     counts = fq.stop_frequency(t.stop_times, t.trips, 60, "1")
     return fq.with_window_labels(counts, 60).select(
@@ -64,26 +73,31 @@ def labelled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_window_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's busiest quarter hour of weekday trip starts."""
     t = open_tables(spark, data_dir)
     return fq.peak_window_per_route(t.stop_times, t.trips, 15, "1")
 
 
 def busiest_stops_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, the ten stops with the most weekday arrivals."""
     t = open_tables(spark, data_dir)
     return fq.busiest_stops(t.stop_times, t.trips, 10, "1")
 
 
 def frequency_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's hourly trip-start counts in clock order with a chart title."""
     t = open_tables(spark, data_dir)
     return fq.frequency_series(fq.trips_per_hour(t.stop_times, t.trips, t.routes))
 
 
 def stop_overlay_series(spark: SparkSession, data_dir: str, short_name: str = "16") -> DataFrame:
+    """Per stop and hour, all weekday arrivals beside one line's arrivals and its colour."""
     t = open_tables(spark, data_dir)
     return fq.stop_overlay(t.stop_times, t.trips, t.routes, short_name)
 
 
 def route_lookup(spark: SparkSession, data_dir: str, short_name: str = "16") -> DataFrame:
+    """Weekday direction-0 trip starts of every route with the given short name."""
     t = open_tables(spark, data_dir)
     return fq.for_route_name(t.stop_times, t.trips, t.routes, short_name)
 

@@ -19,6 +19,7 @@ def ingest_zone_register(spark: SparkSession, stop_zones: DataFrame, out_dir: st
 
 
 def zone_register_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accept one current bus-stop zone per stop number, quarantining conflicts; returns the accepted register."""
     register = open_tables(spark, data_dir).stop_zones
     return ingest_zone_register(spark, register, new_scratch_dir(spark, "zone-register"))
 

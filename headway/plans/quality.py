@@ -10,11 +10,13 @@ from headway.sources.tables import open_tables
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, counts of the defects that change frequency and cost results."""
     t = open_tables(spark, data_dir)
     return qa.feed_quality_report(t.stop_times, t.trips, t.stop_zones)
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the visits: type, rows, nulls and, for numbers, min, quartiles, mean and max."""
     return qa.table_profile(open_tables(spark, data_dir).stop_times)
 
 

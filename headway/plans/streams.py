@@ -29,6 +29,7 @@ def _run(query) -> None:
 
 
 def stop_frequency_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Weekday hourly arrivals per stop, maintained by a stream over the visits."""
     t = open_tables(spark, data_dir)
     visits = jobs.table_stream(spark, source or _source(data_dir, "stop_times"), t.stop_times.schema)
     out, ck = new_scratch_dir(spark, "stop-frequency"), new_scratch_dir(spark, "stop-frequency-state")
@@ -37,6 +38,7 @@ def stop_frequency_stream(spark: SparkSession, data_dir: str, source: str | None
 
 
 def zone_hours_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Route-zone running hours, maintained by a stream over the visits."""
     t = open_tables(spark, data_dir)
     visits = jobs.table_stream(spark, source or _source(data_dir, "stop_times"), t.stop_times.schema)
     out, ck = new_scratch_dir(spark, "zone-hours"), new_scratch_dir(spark, "zone-hours-state")
@@ -45,6 +47,7 @@ def zone_hours_stream(spark: SparkSession, data_dir: str, source: str | None = N
 
 
 def archive_stream_current(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Each operator's current archive, maintained by a stream over received archives."""
     t = open_tables(spark, data_dir)
     archives = jobs.table_stream(spark, source or _source(data_dir, "feed_archives"), t.feed_archives.schema)
     out, ck = new_scratch_dir(spark, "current-versions"), new_scratch_dir(spark, "current-versions-state")

@@ -12,26 +12,31 @@ from headway.sources.tables import open_tables
 
 
 def timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visit with its trip's route, service and direction and the route's short name."""
     t = open_tables(spark, data_dir)
     return tt.timetable(t.stop_times, t.trips, t.routes)
 
 
 def trips_with_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip with its route's compact numeric key."""
     t = open_tables(spark, data_dir)
     return tt.trips_with_routes(t.trips, t.routes)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact numeric keys of each feed's stops and routes, in id order."""
     t = open_tables(spark, data_dir)
     return tt.surrogate_keys(t.stops, t.routes)
 
 
 def compact_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits with numeric stop and route keys and wrapped decimal-hour clocks."""
     t = open_tables(spark, data_dir)
     return tt.compact_timetable(t.stop_times, t.trips, t.stops, t.routes)
 
 
 def natural_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips joined to routes on every shared column name, nulls matching nulls."""
     t = open_tables(spark, data_dir)
     left = t.trips.select("feed_id", "route_id", "service_id", "trip_id", "direction_id", "shape_id")
     right = t.routes.select("feed_id", "route_id", "route_short_name", "route_long_name", "route_color")
@@ -39,20 +44,24 @@ def natural_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct route long names, numbered in sorted order (the route filter's choices)."""
     return tt.route_names(open_tables(spark, data_dir).routes)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first six visits in key order, for a look at the data."""
     return tt.preview(open_tables(spark, data_dir).stop_times, 6)
 
 
 def service_filter(spark: SparkSession, data_dir: str, service_id: str = "1") -> DataFrame:
+    """Visits of trips in one service (weekday by default); repeats kept."""
     t = open_tables(spark, data_dir)
     return tt.for_service(t.stop_times, t.trips, service_id).select(
         "feed_id", "trip_id", "stop_id", "stop_sequence", "arrival_time")
 
 
 def stop_filter(spark: SparkSession, data_dir: str, stop_id: str = "9000001") -> DataFrame:
+    """Visits to one stop (the interchange by default), by exact id text."""
     t = open_tables(spark, data_dir)
     return tt.for_stop(t.stop_times, stop_id).select(
         "feed_id", "trip_id", "stop_id", "stop_sequence", "arrival_time")
@@ -60,12 +69,14 @@ def stop_filter(spark: SparkSession, data_dir: str, stop_id: str = "9000001") ->
 
 def route_filter(spark: SparkSession, data_dir: str, value: str = "16",
                  by: str = "route_short_name") -> DataFrame:
+    """Trips of every route whose chosen column equals the value."""
     t = open_tables(spark, data_dir)
     return tt.for_route(t.trips, t.routes, value, by).select(
         "feed_id", "route_id", "service_id", "trip_id", "direction_id")
 
 
 def route_color(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's chart colour as a #-prefixed hex code."""
     return tt.route_colors(open_tables(spark, data_dir).routes)
 
 
@@ -74,35 +85,41 @@ def _visit_cols(spark, data_dir):
 
 
 def clock_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit's arrival hour, wrapped once past 24."""
     st = _visit_cols(spark, data_dir)
     return st.select("feed_id", "trip_id", "stop_sequence", "arrival_time",
                      clock.clock_hour("arrival_time").alias("arrival_hour"))
 
 
 def wrapped_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit's arrival as decimal hours, wrapped once past 24."""
     st = _visit_cols(spark, data_dir)
     return st.select("feed_id", "trip_id", "stop_sequence", "arrival_time",
                      clock.wrapped_hours("arrival_time").alias("arrival_hours"))
 
 
 def service_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit's arrival as decimal service-day hours, never wrapped."""
     st = _visit_cols(spark, data_dir)
     return st.select("feed_id", "trip_id", "stop_sequence", "arrival_time",
                      clock.service_hours("arrival_time").alias("arrival_hours"))
 
 
 def hour_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit's arrival hour as an ``H:00`` label."""
     st = _visit_cols(spark, data_dir)
     return st.select("feed_id", "trip_id", "stop_sequence",
                      clock.hour_label(clock.clock_hour("arrival_time")).alias("label"))
 
 
 def stop_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stop id read as a register stop number, or null."""
     stops = open_tables(spark, data_dir).stops
     return stops.select("feed_id", "stop_id", keys.stop_number("stop_id").alias("number"))
 
 
 def stop_shape_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit's ``stop-shape`` key, with ``NA`` for a missing shape."""
     t = open_tables(spark, data_dir)
     from headway.operators.rows import TRIP_KEY, unique_trips
     shapes = unique_trips(t.trips, "shape_id")

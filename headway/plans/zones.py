@@ -14,6 +14,7 @@ from headway.sources.tables import open_tables
 
 
 def current_bus_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register rows that are current bus stops, without the two flags."""
     return zn.current_bus_stops(open_tables(spark, data_dir).stop_zones)
 
 
@@ -28,11 +29,13 @@ def zoned_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit: visited stops whose number has no current bus-stop zone key."""
     t = open_tables(spark, data_dir)
     return zn.unmatched_stops(t.stop_times, t.stop_zones)
 
 
 def unzoned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits without a zone number, with their real ids, for inspection."""
     t = open_tables(spark, data_dir)
     return zn.unzoned_visits(t.stop_times, t.stop_zones)
 
@@ -43,6 +46,7 @@ def _zoned(spark, data_dir):
 
 
 def trip_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct visit marked as first or last of its trip."""
     t = open_tables(spark, data_dir)
     from headway.operators.rows import distinct_visits
     return zn.with_trip_boundaries(distinct_visits(t.stop_times)).select(
@@ -50,12 +54,14 @@ def trip_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct visit's zone with its neighbours' zones (own zone when missing)."""
     return zn.with_zone_neighbours(_zoned(spark, data_dir)).select(
         "feed_id", "trip_id", "stop_sequence", "stop_id", F.col("TariffZoneNumber").alias("zone"),
         "prev_zone", "next_zone")
 
 
 def zone_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zoned visits that start or end a trip or sit beside a zone change."""
     return zn.zone_breaks(_zoned(spark, data_dir)).select(
         "feed_id", "trip_id", "stop_sequence", "stop_id", "arrival_time", "TariffZoneNumber",
         "TariffZoneDisplayName")
@@ -66,6 +72,7 @@ def _segments(t):
 
 
 def segment_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running time from each zone break to its trip's next break."""
     t = open_tables(spark, data_dir)
     return _segments(t).select("feed_id", "trip_id", "stop_sequence", "TariffZoneDisplayName",
                                "minutes", "travel_hours")
@@ -81,6 +88,7 @@ def break_point_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone segments with their trip's service and route names."""
     t = open_tables(spark, data_dir)
     return cs.labelled_segments(_segments(t), t.trips, t.routes).select(
         "feed_id", "trip_id", "TariffZoneDisplayName", "minutes", "service_id", "route_id",
@@ -99,6 +107,7 @@ def trip_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_zone_hours_of(t) -> DataFrame:
+    """Route-zone hours of already opened tables."""
     labelled = cs.labelled_segments(_segments(t), t.trips, t.routes)
     return zn.route_zone_minutes(labelled).select(
         "feed_id", "route_long_name", "TariffZoneDisplayName",
@@ -111,10 +120,12 @@ def route_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_zone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops whose current zone differs from a retired register entry's zone."""
     return zn.register_zone_changes(open_tables(spark, data_dir).stop_zones)
 
 
 def zone_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted register: one zone per stop number."""
     return zn.zone_register(open_tables(spark, data_dir).stop_zones)
 
 
