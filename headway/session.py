@@ -95,18 +95,20 @@ _SHIPPED: set[tuple[str, str]] = set()
 
 
 def ship_package(spark: SparkSession, module) -> None:
-    """Make a pure-Python package importable by executor Python workers.
+    """Make a pure-Python package importable by executor Python workers in a
+    local session.
 
     Jobs that run Python on executors (file parsing, sketches) pickle
-    functions that refer to this package.  When the package is not installed
-    on the workers, it is zipped once per application into the shared scratch
-    folder and added with ``addPyFile``.
+    functions that refer to this package.  In a local session the package is
+    zipped once per application into the scratch folder and added with
+    ``addPyFile``.  On a cluster the package is expected to be installed on
+    the executors or passed with ``--py-files``, so nothing is done.
     """
     import zipfile
     sc = spark.sparkContext
     package_dir = os.path.dirname(os.path.abspath(module.__file__))
     key = (sc.applicationId, package_dir)
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local") or not is_local(scratch_root(spark)):
         return
     root = os.path.dirname(package_dir)
     name = os.path.basename(package_dir)

@@ -4,8 +4,9 @@ Merging a batch of received archives replaces an operator's partition only
 when the batch brings a newer feed version than the one published (or a later
 delivery of the same version); an older archive arriving late is ignored.
 Partitions are replaced with dynamic partition overwrite, so other operators'
-rows are never rewritten.  The manifest (one row per operator) is written
-after the rows, so a merge interrupted between the two is simply redone.
+rows are never rewritten.  The manifest (one row per operator) is appended as
+a new version after the rows, so a merge interrupted between the two is simply
+redone.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from headway.functions.keys import normalised_agency
 
@@ -30,19 +32,14 @@ def _rows_dir(published_dir: str) -> str:
 
 
 def read_manifest(spark: SparkSession, published_dir: str) -> DataFrame:
-    """The current manifest: the latest completed version folder, or empty."""
-    fs_root = _manifest_dir(published_dir)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(fs_root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
+    """The current manifest: the latest version appended to the manifest
+    table (one row per operator), or an empty table before the first merge."""
+    try:
+        log = spark.read.parquet(_manifest_dir(published_dir))
+    except AnalysisException:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    done = sorted(s.getPath().getName() for s in fs.listStatus(path)
-                  if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
-    if not done:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return spark.read.parquet(f"{fs_root}/{done[-1]}")
+    latest = log.agg(F.max("version").alias("version"))
+    return log.join(latest, "version").select("agency_code", "feed_id", "feed_version", "received_at")
 
 
 def merge_archives(spark: SparkSession, published_dir: str, archives: DataFrame,
@@ -66,9 +63,9 @@ def merge_archives(spark: SparkSession, published_dir: str, archives: DataFrame,
     (rows.repartition("agency_code").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("agency_code")
      .parquet(_rows_dir(published_dir)))
-    manifest = best.select("agency_code", "feed_id", "feed_version", "received_at")
-    version = f"{_manifest_dir(published_dir)}/v{time.time_ns():020d}"
-    manifest.coalesce(1).write.mode("overwrite").parquet(version)
+    manifest = best.select("agency_code", "feed_id", "feed_version", "received_at",
+                           F.lit(time.time_ns()).alias("version"))
+    manifest.coalesce(1).write.mode("append").parquet(_manifest_dir(published_dir))
     return changed
 
 

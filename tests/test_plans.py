@@ -10,7 +10,13 @@ CORE = [frequency.trips_per_hour, frequency.stop_frequency, frequency.stop_route
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan text as ``explain`` prints it."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
 
 
 @pytest.mark.parametrize("job", CORE, ids=lambda j: j.__name__)
@@ -22,8 +28,7 @@ def test_no_python_or_nested_loops(spark, small_dir, job):
 
 def test_visits_shuffled_once_in_zone_pipeline(spark, small_dir):
     df = zones.segment_hours(spark, small_dir)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(df)
     # Exchanges above the stop_times scan: the final plan keeps one shuffle of the
     # visits (by trip); the window nodes reuse it.
     lines = plan.splitlines()
