@@ -58,45 +58,66 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _order_statistics(df: DataFrame, column: str, ranks: Sequence[int]) -> dict[int, float]:
-    """Exact values at 0-based ranks of a column's sorted non-null values.
-
-    Values are first collapsed to ``(value, count)``, range-partitioned and
-    sorted; each partition's total gives its rank offset, and each partition
-    then scans only its own rows for the ranks it holds.  Nothing but the
-    requested values reaches the driver.
+def order_statistics(df: DataFrame, ranks: dict[str, Sequence[int]]) -> dict[tuple[str, int], float]:
+    """Exact values at 0-based ranks of several numeric columns' sorted
+    non-null values, in one distributed pass.
+
+    The columns are stacked as ``(column, value)``, collapsed to counts,
+    range-partitioned by ``(column, value)`` and sorted.  Per-partition totals
+    (one row per partition and column) give each partition's rank offset, and
+    each partition then scans only its own rows for the ranks it holds.
+    Nothing but the requested values reaches the driver.
     """
-    values = (df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-              .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    staged = values.repartitionByRange("v").sortWithinPartitions("v").checkpoint()
-    sizes = (staged.groupBy(F.spark_partition_id().alias("p")).agg(F.sum("c").alias("size"))
-             .orderBy("p").collect())
-    offsets, total = {}, 0
+    if not ranks:
+        return {}
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in ranks])).alias("s"))
+    values = (stacked.select("s.k", "s.v").where(F.col("v").isNotNull())
+              .groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")))
+    staged = values.repartitionByRange("k", "v").sortWithinPartitions("k", "v").checkpoint()
+    sizes = (staged.groupBy(F.spark_partition_id().alias("p"), "k").agg(F.sum("c").alias("size"))
+             .orderBy("k", "p").collect())
+    offsets, running = {}, {}
     for row in sizes:
-        offsets[row["p"]] = total
-        total += row["size"]
-    wanted = sorted(set(ranks))
+        offsets[(row["p"], row["k"])] = running.get(row["k"], 0)
+        running[row["k"]] = running.get(row["k"], 0) + row["size"]
+    wanted = {k: sorted(set(r)) for k, r in ranks.items()}
 
     def pick(batches):
         from pyspark import TaskContext
         part = TaskContext.get().partitionId()
-        start = offsets.get(part)
-        frames = [b for b in batches]
-        if start is None or not frames:
+        frames = list(batches)
+        if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
-        ends = start + pdf["c"].cumsum()
         out = []
-        for r in wanted:
-            hit = (ends > r) & (ends - pdf["c"] <= r)
-            if hit.any():
-                out.append((r, float(pdf.loc[hit.idxmax(), "v"])))
+        for k, group in pdf.groupby("k", sort=False):
+            start = offsets.get((part, k))
+            if start is None:
+                continue
+            counts = group["c"].to_numpy()
+            ends = start + counts.cumsum()
+            begins = ends - counts
+            vals = group["v"].to_numpy()
+            for r in wanted.get(k, []):
+                hit = (begins <= r) & (ends > r)
+                if hit.any():
+                    out.append((k, r, float(vals[hit.argmax()])))
         if out:
-            yield pd.DataFrame(out, columns=["rank", "value"])
+            yield pd.DataFrame(out, columns=["k", "rank", "value"])
 
     ship_headway(df.sparkSession)
-    found = staged.mapInPandas(pick, "rank long, value double").collect()
-    return {row["rank"]: row["value"] for row in found}
+    found = staged.mapInPandas(pick, "k string, rank long, value double").collect()
+    return {(row["k"], row["rank"]): row["value"] for row in found}
+
+
+def _quantile_positions(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
+    out = []
+    for p in probs:
+        pos = (n - 1) * p
+        lo = int(pos // 1)
+        out.append((lo, min(lo + 1, n - 1), pos - lo))
+    return out
 
 
 def quantiles(df: DataFrame, column: str, n: int, probs: Sequence[float] = QUARTILES) -> list:
@@ -104,21 +125,19 @@ def quantiles(df: DataFrame, column: str, n: int, probs: Sequence[float] = QUART
     position ``(n - 1) * p`` (the common default of statistics packages)."""
     if n == 0:
         return [None for _ in probs]
-    positions = [(n - 1) * p for p in probs]
-    ranks = [int(pos // 1) for pos in positions] + [min(int(pos // 1) + 1, n - 1) for pos in positions]
-    stats = _order_statistics(df, column, ranks)
-    out = []
-    for pos in positions:
-        lo = int(pos // 1)
-        hi = min(lo + 1, n - 1)
-        frac = pos - lo
-        out.append(stats[lo] + (stats[hi] - stats[lo]) * frac)
-    return out
+    positions = _quantile_positions(n, probs)
+    stats = order_statistics(df, {column: [r for lo, hi, _ in positions for r in (lo, hi)]})
+    return [stats[(column, lo)] + (stats[(column, hi)] - stats[(column, lo)]) * f for lo, hi, f in positions]
 
 
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: Spark type name, rows, nulls and, for numeric
-    columns, min, quartiles, mean and max of the non-null values."""
+    columns, min, quartiles, mean and max of the non-null values.
+
+    One aggregation gives counts, min, max and mean of every column; the
+    quartiles of all numeric columns come from one distributed pass of exact
+    order statistics.
+    """
     spark = df.sparkSession
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -129,13 +148,16 @@ def table_profile(df: DataFrame) -> DataFrame:
                  F.max(F.col(c).cast("double")).alias(f"{c}__max"),
                  F.avg(F.col(c).cast("double")).alias(f"{c}__mean")]
     summary = df.agg(*aggs).collect()[0]
+    positions = {c: _quantile_positions(summary[f"{c}__n"], QUARTILES) for c in numeric if summary[f"{c}__n"]}
+    stats = order_statistics(df, {c: [r for lo, hi, _ in pos for r in (lo, hi)] for c, pos in positions.items()})
     rows = []
     for f in df.schema.fields:
         n_rows, present = summary["_rows"], summary[f"{f.name}__n"]
         row = [f.name, f.dataType.typeName(), n_rows, n_rows - present]
-        if f.name in numeric and present:
-            q1, median, q3 = quantiles(df, f.name, present)
-            row += [summary[f"{f.name}__min"], q1, median, summary[f"{f.name}__mean"], q3,
+        if f.name in positions:
+            q = [stats[(f.name, lo)] + (stats[(f.name, hi)] - stats[(f.name, lo)]) * frac
+                 for lo, hi, frac in positions[f.name]]
+            row += [summary[f"{f.name}__min"], q[0], q[1], summary[f"{f.name}__mean"], q[2],
                     summary[f"{f.name}__max"]]
         else:
             row += [None] * 6
