@@ -73,6 +73,8 @@ def nearest_label(targets: DataFrame, labels: DataFrame, key: list[str]) -> Data
         if final:
             break
         remaining = remaining.join(done.select(*key), key, "left_anti").checkpoint()
+        if remaining.isEmpty():
+            break
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
