@@ -79,3 +79,14 @@ def fill_missing_clocks(stop_times: DataFrame, model: DataFrame) -> DataFrame:
     return out.select(*TRIP_KEY, "stop_sequence", "stop_id", "arrival_time", "timepoint",
                       "estimated_minute", _clock_text(F.col("estimated_minute")).alias("estimated_time"),
                       "source")
+
+
+def with_filled_clocks(stop_times: DataFrame, model: DataFrame) -> DataFrame:
+    """Distinct visits whose blank arrival clocks are replaced by the model's
+    estimates; given clocks, and text that is present but not a clock, stay
+    as they are."""
+    filled = fill_missing_clocks(stop_times, model)
+    return filled.select(
+        *TRIP_KEY, "stop_sequence", "stop_id",
+        F.when(F.col("arrival_time").isNull(), F.col("estimated_time")).otherwise(F.col("arrival_time"))
+        .alias("arrival_time"), "timepoint")

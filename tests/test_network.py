@@ -144,3 +144,28 @@ def test_clock_model_recovers_hidden_clocks(spark, small_dir):
     assert cmp_rows
     errors = sorted(r.err for r in cmp_rows)
     assert errors[len(errors) // 2] <= 1
+
+
+def test_filled_zone_hours_recover_blanked_clocks(spark, tmp_path):
+    """Blank the clocks of inner stops of a made-up feed whose buses run at a
+    steady pace; filling them back gives the hours of the complete feed."""
+    from golden_feed import write_golden_feed
+    from pyspark.sql import functions as F
+    from headway.plans import network, zones
+    folder = write_golden_feed(spark, str(tmp_path / "full"))
+    full = {(r.route_long_name, r.TariffZoneDisplayName): r.travel_hours
+            for r in zones.route_zone_hours(spark, folder).collect()}
+    st = spark.read.parquet(f"{folder}/stop_times.parquet")
+    # T1 runs 101 -> 202 at 07:00, 07:05, 07:10:59, 07:20, 07:30; blank its third clock.
+    blanked = st.withColumn("arrival_time", F.when((F.col("trip_id") == "T1") & (F.col("stop_sequence") == 3),
+                                                   F.lit(None)).otherwise(F.col("arrival_time")))
+    other = str(tmp_path / "blanked")
+    for name in ("routes", "trips", "stop_zones", "stops"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{other}/{name}.parquet")
+    blanked.write.parquet(f"{other}/stop_times.parquet")
+    got = {(r.route_long_name, r.TariffZoneDisplayName): r.travel_hours
+           for r in network.filled_route_zone_hours(spark, other).collect()}
+    assert set(got) == set(full)
+    # Without filling, the blank clock would make Harbour's zone-A total null.
+    assert got[("Harbour", "A")] is not None
+    assert abs(got[("Harbour", "A")] - full[("Harbour", "A")]) <= 2 / 60
