@@ -38,3 +38,26 @@ def test_visits_shuffled_once_in_zone_pipeline(spark, small_dir):
     exchanges = [l for l in lines[:scan[0]] if "Exchange hashpartitioning(feed_id" in l and "trip_id" in l]
     assert len(exchanges) == 1, plan
     assert plan.count("Window") >= 2 and depth > 0
+
+
+def test_same_results_without_broadcasts(spark, odd_dir):
+    """With automatic broadcasts off (a register or trips table too large to
+    broadcast), the sort-merge plans give the same results."""
+    from headway.testing import canonical_rows
+    jobs = [zones.route_zone_hours, costing.daily_cost, frequency.stop_frequency]
+    before = [canonical_rows(j(spark, odd_dir).collect()) for j in jobs]
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        after = [canonical_rows(j(spark, odd_dir).collect()) for j in jobs]
+        plan = _plan(zones.route_zone_hours(spark, odd_dir))
+        assert "SortMergeJoin" in plan
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert before == after
