@@ -169,3 +169,35 @@ def test_filled_zone_hours_recover_blanked_clocks(spark, tmp_path):
     # Without filling, the blank clock would make Harbour's zone-A total null.
     assert got[("Harbour", "A")] is not None
     assert abs(got[("Harbour", "A")] - full[("Harbour", "A")]) <= 2 / 60
+
+
+def test_earliest_arrival_on_tables_matches_brute_force(spark, small_dir):
+    import re
+    from headway.sources.tables import open_tables
+    t = open_tables(spark, small_dir)
+    got = {r.stop_number: (r.arrival, r.rides) for r in nw.earliest_arrivals(t.stop_times, t.trips).collect()}
+    weekday = {(r.feed_id, r.trip_id) for r in t.trips.where("service_id = '1'").collect()}
+    by_trip = defaultdict(set)
+    for r in t.stop_times.collect():
+        if (r.feed_id, r.trip_id) not in weekday or not (r.stop_id.isascii() and r.stop_id.isdigit()):
+            continue
+        m = re.fullmatch(r"([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])", r.arrival_time or "")
+        if m:
+            by_trip[(r.feed_id, r.trip_id)].add((r.stop_sequence, int(r.stop_id), int(m[1]) * 60 + int(m[2])))
+    trips = [sorted(v) for v in by_trip.values()]
+    best = {9000001: (420, 0)}
+    heap = [(420, 0, 9000001)]
+    while heap:
+        time, rides, stop = heapq.heappop(heap)
+        if best.get(stop) != (time, rides):
+            continue
+        for visits in trips:
+            board = min((q for q, s, m in visits if s == stop and m >= time), default=None)
+            if board is None:
+                continue
+            for q, s, m in visits:
+                if q > board and (s not in best or (m, rides + 1) < best[s]):
+                    best[s] = (m, rides + 1)
+                    heapq.heappush(heap, (m, rides + 1, s))
+    want = {s: v for s, v in best.items() if v[1] > 0}
+    assert got == want
