@@ -125,7 +125,7 @@ def _trip_state_update(key, batches, state):
     else:
         old = {}
     for pdf in batches:
-        for rec in pdf[STATE_COLUMNS].itertuples(index=False, name=None):
+        for rec in zip(*[pdf[c].tolist() for c in STATE_COLUMNS]):
             r = tuple(_clean(x) for x in rec)
             rows.setdefault(r[:len(VISIT_COLUMNS)], r)
     current = trip_zone_contribution(list(rows.values()))
@@ -138,8 +138,8 @@ def _trip_state_update(key, batches, state):
             route, zname = json.loads(k)
             deltas.append((feed_id, route, zname, *d))
     if deltas:
-        yield pd.DataFrame(deltas, columns=["feed_id", "route_long_name", "TariffZoneDisplayName",
-                                            "d_minutes", "d_nulls", "d_segments"])
+        names = ["feed_id", "route_long_name", "TariffZoneDisplayName", "d_minutes", "d_nulls", "d_segments"]
+        yield pd.DataFrame({n: list(v) for n, v in zip(names, zip(*deltas))})
 
 
 def zone_hour_deltas(visits: DataFrame, trips: DataFrame, routes: DataFrame,
