@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators import costing as cs
 from headway.plans.costing import cost_segments_of
+from headway.operators.rows import sum_or_null
 from headway.session import new_scratch_dir
 from headway.sources.sinks import read_csv, write_cost_report, write_csv
 from headway.sources.tables import open_tables
@@ -81,11 +82,23 @@ def export_unmatched_stops(spark: SparkSession, data_dir: str, path: str) -> str
 
 def run_zone_costing(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """The costing script end to end: export the unmatched-stop audit and write
-    the route-zone hours (parquet) and the trip-zone hours (parquet)."""
-    from headway.plans.zones import route_zone_hours, trip_zone_hours
+    the route-zone hours (parquet) and the trip-zone hours (parquet).
+
+    The labelled segments are computed once and checkpointed, and both totals
+    are aggregated from them.
+    """
+    from pyspark.sql import functions as F
+    from headway.operators import zones as zn
+    t = open_tables(spark, data_dir)
     out = out_dir.rstrip("/")
     paths = {"unmatched_stops": export_unmatched_stops(spark, data_dir, f"{out}/unmatched_stops.csv"),
              "route_zone_hours": f"{out}/route_zone_hours", "trip_zone_hours": f"{out}/trip_zone_hours"}
-    route_zone_hours(spark, data_dir).write.mode("overwrite").parquet(paths["route_zone_hours"])
-    trip_zone_hours(spark, data_dir).write.mode("overwrite").parquet(paths["trip_zone_hours"])
+    labelled = cs.labelled_segments(zn.zone_segments(t.stop_times, t.stop_zones), t.trips, t.routes).checkpoint()
+    hours = (F.col("minutes") / 60.0).alias("travel_hours")
+    (zn.route_zone_minutes(labelled).select("feed_id", "route_long_name", "TariffZoneDisplayName", hours)
+     .write.mode("overwrite").parquet(paths["route_zone_hours"]))
+    per_trip = labelled.groupBy("feed_id", "trip_id", "TariffZoneDisplayName", "route_long_name", "service_id").agg(
+        sum_or_null("minutes").alias("minutes"))
+    (per_trip.select("feed_id", "route_long_name", "trip_id", "TariffZoneDisplayName", hours, "service_id")
+     .write.mode("overwrite").parquet(paths["trip_zone_hours"]))
     return paths

@@ -113,3 +113,13 @@ def test_trips_per_hour_csv_keeps_nulls(spark, odd_dir, tmp_path):
     assert canonical_rows(back.collect()) == canonical_rows(want.collect())
     text = "".join(open(p, encoding="utf-8").read() for p in (tmp_path / "tph.csv").glob("part-*"))
     assert text.startswith("feed_id,route_id,route_short_name,arrival_hour,time_window,n")
+
+
+def test_zone_costing_job_writes_both_totals(spark, small_dir, tmp_path):
+    from headway.testing import canonical_rows
+    paths = exports.run_zone_costing(spark, small_dir, str(tmp_path / "costing"))
+    assert canonical_rows(spark.read.parquet(paths["route_zone_hours"]).collect()) == \
+        canonical_rows(zones.route_zone_hours(spark, small_dir).collect())
+    assert canonical_rows(spark.read.parquet(paths["trip_zone_hours"]).collect()) == \
+        canonical_rows(zones.trip_zone_hours(spark, small_dir).collect())
+    assert spark.read.csv(paths["unmatched_stops"], header=True).count() == zones.unmatched_stops(spark, small_dir).count()
