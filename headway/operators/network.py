@@ -60,7 +60,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def stop_components(stop_times: DataFrame) -> DataFrame:
     """Every visited stop with its component (smallest stop by text) and size."""
-    nodes = distinct_visits(stop_times).select(stop_key("stop_id").alias("node")).dropDuplicates()
+    nodes = stop_times.select(stop_key("stop_id").alias("node")).dropDuplicates()
     labels = connected_components(nodes, stop_links(stop_times))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, "label")
