@@ -15,9 +15,6 @@ from headway.functions.clock import service_minute
 from headway.functions.keys import stop_key, stop_number
 from headway.operators.rows import TRIP_KEY, distinct_visits, trip_window
 
-MAX_ROUNDS = 200
-
-
 def stop_links(stop_times: DataFrame) -> DataFrame:
     """Undirected links ``(src, dst)`` between stops visited one after the
     other by a trip, in both directions; stops are keyed across feeds."""
@@ -41,7 +38,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     near the logarithm of the component diameter.
     """
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:  # labels only decrease, so this ends
         from_neighbours = (links.join(labels.withColumnRenamed("node", "src"), "src")
                            .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_nl")))
         lowered = (labels.join(from_neighbours, "node", "left")
@@ -88,7 +85,9 @@ def earliest_arrivals(stop_times: DataFrame, trips: DataFrame, origin: int = 900
     spark = stop_times.sparkSession
     best = spark.createDataFrame([(origin, depart_minute, 0)], "stop long, arrival int, rides int")
     frontier = best
-    for ride in range(1, MAX_ROUNDS + 1):
+    ride = 0
+    while True:  # arrivals only improve, so this ends
+        ride += 1
         boards = (visits.join(frontier.select("stop", F.col("arrival").alias("_ready")), "stop")
                   .where(F.col("minute") >= F.col("_ready"))
                   .groupBy(*TRIP_KEY).agg(F.min("stop_sequence").alias("_board_seq")))
