@@ -86,6 +86,7 @@ def test_earliest_arrival_matches_brute_force(spark):
 def test_nearest_label_is_exact_and_accurate(spark):
     import random
     rnd = random.Random(3)
+    # Random stop positions and zones, made up for the test.
     labels = [(55 + rnd.random() * 0.5, 12 + rnd.random() * 0.8, 1 + int(rnd.random() * 4)) for _ in range(300)]
     targets = [(i, 55 + rnd.random() * 0.5, 12 + rnd.random() * 0.8) for i in range(60)]
     targets.append((999, -33.9, 151.2))  # far from every label
