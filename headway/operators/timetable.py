@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.clock import wrapped_hours
-from headway.operators.rows import ROUTE_KEY, TRIP_KEY, distinct_visits, unique_routes, unique_trips
+from headway.operators.rows import ROUTE_KEY, TRIP_KEY, number_rows, unique_routes, unique_trips
 
 
 def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -114,7 +114,6 @@ def route_colors(routes: DataFrame) -> DataFrame:
 def route_names(routes: DataFrame) -> DataFrame:
     """Distinct non-null route long names (the route filter's choices), numbered in
     code-point order."""
-    from headway.operators.rows import number_rows
     names = routes.select("route_long_name").where(F.col("route_long_name").isNotNull()).dropDuplicates()
     return number_rows(names, [F.col("route_long_name")], "position").select("position", "route_long_name")
 
