@@ -5,8 +5,13 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway.operators import costing as cs
+from headway.operators import zones as zn
+from headway.plans.costing import DAILY_COST_SQL
+from headway.plans.frequency import stop_frequency, trips_per_hour
+from headway.plans.zones import unmatched_stops
 from headway.plans.costing import cost_segments_of
 from headway.operators.rows import sum_or_null
 from headway.session import new_scratch_dir
@@ -52,7 +57,6 @@ SELECT feed_id, route_id, service_id, trip_id, trip_headsign, direction_id, shap
 
 
 def _cost_report_sql() -> str:
-    from headway.plans.costing import DAILY_COST_SQL
     body = DAILY_COST_SQL.split("WITH", 1)[1]
     return (f"WITH daily AS (WITH{body}) SELECT CAST(row_number() OVER (ORDER BY feed_id, zone) AS INTEGER) AS row, "
             f"feed_id, zone, hours, cost FROM daily")
@@ -63,20 +67,17 @@ COST_REPORT_EXPORT_SQL = _cost_report_sql()
 
 def export_trips_per_hour(spark: SparkSession, data_dir: str, path: str) -> str:
     """Write trips per route and hour as CSV (header, nulls as ``NA``)."""
-    from headway.plans.frequency import trips_per_hour
     return write_csv(trips_per_hour(spark, data_dir), path)
 
 
 def export_stop_frequency(spark: SparkSession, data_dir: str, path: str, span_minutes: int = 60,
                           service_id: str = "1") -> str:
     """Write arrivals per stop and window as CSV."""
-    from headway.plans.frequency import stop_frequency
     return write_csv(stop_frequency(spark, data_dir, span_minutes, service_id), path)
 
 
 def export_unmatched_stops(spark: SparkSession, data_dir: str, path: str) -> str:
     """Write the visited stops without a zone key as CSV, for the register owners."""
-    from headway.plans.zones import unmatched_stops
     return write_csv(unmatched_stops(spark, data_dir), path)
 
 
@@ -87,8 +88,6 @@ def run_zone_costing(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
     The labelled segments are computed once and checkpointed, and both totals
     are aggregated from them.
     """
-    from pyspark.sql import functions as F
-    from headway.operators import zones as zn
     t = open_tables(spark, data_dir)
     out = out_dir.rstrip("/")
     paths = {"unmatched_stops": export_unmatched_stops(spark, data_dir, f"{out}/unmatched_stops.csv"),
