@@ -41,7 +41,7 @@ def main(argv=None) -> None:
         print(exports.export_yearly_cost(spark, args.source, args.target))
     else:
         from headway.sources.ingest import ingest_feed_archives
-        ingest_feed_archives(spark, args.source, args.target).show(200, truncate=False)
+        ingest_feed_archives(spark, args.source, args.target).show(1_000_000, truncate=False)
     spark.stop()
 
 

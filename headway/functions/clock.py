@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact clock text: 1-2 hour digits, then minutes and seconds 00-59.
-CLOCK_PATTERN = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
+CLOCK_PATTERN = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z"
 MINUTES_PER_DAY = 1440
 
 

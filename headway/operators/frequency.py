@@ -38,17 +38,6 @@ def assign_window(visits: DataFrame, span_minutes: int = 60, day_start: int = 0,
             .drop("_wrapped_minute"))
 
 
-def window_grid(spark, span_minutes: int = 60, day_start: int = 0, day_end: int = 24) -> DataFrame:
-    """The whole windows of the day: ``window_id``, ``starting_time`` and
-    ``ending_time`` in decimal hours, and the ``x_axis`` label."""
-    n = ((day_end - day_start) * 60) // span_minutes
-    start = F.col("id") * span_minutes + day_start * 60
-    return spark.range(n).select((F.col("id") + 1).cast("int").alias("window_id"),
-                                 (start / 60.0).alias("starting_time"),
-                                 ((start + span_minutes) / 60.0).alias("ending_time"),
-                                 window_label(start).alias("x_axis"))
-
-
 def with_window_labels(counts: DataFrame, span_minutes: int = 60, day_start: int = 0) -> DataFrame:
     """Add ``x_axis`` (``H:MM``), ``starting_time`` and ``ending_time`` of each
     row's window, computed from the id; all null for the null window."""
@@ -80,7 +69,7 @@ def busiest_service_trips(trips: DataFrame) -> DataFrame:
     """
     top = busiest_service(trips).select("feed_id", "service_id")
     return (unique_trips(trips, "service_id", "route_id", "direction_id")
-            .join(F.broadcast(top), ["feed_id", "service_id"], "left_semi"))
+            .join(top, ["feed_id", "service_id"], "left_semi"))
 
 
 def for_busiest_service(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
@@ -203,7 +192,7 @@ def stop_overlay(stop_times: DataFrame, trips: DataFrame, routes: DataFrame,
                .select("feed_id", F.concat(F.lit("#"), F.col("_color")).alias("line_color")))
     # One row per feed: bounded by the number of feeds, so broadcast.
     return (with_window_labels(counts, span_minutes)
-            .join(F.broadcast(colours), "feed_id", "left")
+            .join(colours, "feed_id", "left")
             .select("feed_id", "stop_id", "window_id", "x_axis", "n_all", "n_line", "line_color"))
 
 

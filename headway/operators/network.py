@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from headway.functions.clock import service_minute
 from headway.functions.keys import stop_key, stop_number
 from headway.operators.rows import TRIP_KEY, distinct_visits, trip_window
+from headway.session import cut_lineage
 
 def stop_links(stop_times: DataFrame) -> DataFrame:
     """Undirected links ``(src, dst)`` between stops visited one after the
@@ -37,7 +38,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     is the component minimum; pointer jumping keeps the number of rounds
     near the logarithm of the component diameter.
     """
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
+    labels = nodes.select(F.col("node"), F.col("node").alias("label")).transform(cut_lineage)
     while True:  # labels only decrease, so this ends
         from_neighbours = (links.join(labels.withColumnRenamed("node", "src"), "src")
                            .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_nl")))
@@ -46,7 +47,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         parent = lowered.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
         jumped = (lowered.join(parent, "label", "left")
                   .select("node", F.least("label", F.coalesce("_jump", "label")).alias("label")))
-        jumped = jumped.checkpoint()
+        jumped = jumped.transform(cut_lineage)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
@@ -81,7 +82,7 @@ def earliest_arrivals(stop_times: DataFrame, trips: DataFrame, origin: int = 900
                       service_minute("arrival_time").alias("minute"))
               .where(F.col("stop").isNotNull() & F.col("minute").isNotNull())
               .dropDuplicates()
-              .checkpoint())
+              .transform(cut_lineage))
     spark = stop_times.sparkSession
     best = spark.createDataFrame([(origin, depart_minute, 0)], "stop long, arrival int, rides int")
     frontier = best
@@ -97,11 +98,11 @@ def earliest_arrivals(stop_times: DataFrame, trips: DataFrame, origin: int = 900
         improved = (reached.join(best.select("stop", F.col("arrival").alias("_best")), "stop", "left")
                     .where(F.col("_best").isNull() | (F.col("arrival") < F.col("_best")))
                     .select("stop", "arrival", F.lit(ride).alias("rides"))
-                    .checkpoint())
+                    .transform(cut_lineage))
         if improved.isEmpty():
             break
         best = (best.join(improved.select("stop"), "stop", "left_anti").unionByName(improved)
-                .checkpoint())
+                .transform(cut_lineage))
         # Only stops whose arrival improved can open new boardings.
         frontier = improved
     return (best.where(F.col("rides") > 0)

@@ -13,7 +13,7 @@ from headway.functions.clock import CLOCK_PATTERN, clock_raw_hour
 from headway.functions.keys import stop_number
 from headway.operators.rows import TRIP_KEY
 from headway.operators.zones import current_bus_stops
-from headway.session import ship_headway
+from headway.session import cut_lineage, ship_headway
 
 
 def _weighted(cond):
@@ -74,7 +74,7 @@ def order_statistics(df: DataFrame, ranks: dict[str, Sequence[int]]) -> dict[tup
         F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in ranks])).alias("s"))
     values = (stacked.select("s.k", "s.v").where(F.col("v").isNotNull())
               .groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")))
-    staged = values.repartitionByRange("k", "v").sortWithinPartitions("k", "v").checkpoint()
+    staged = values.repartitionByRange("k", "v").sortWithinPartitions("k", "v").transform(cut_lineage)
     sizes = (staged.groupBy(F.spark_partition_id().alias("p"), "k").agg(F.sum("c").alias("size"))
              .orderBy("k", "p").collect())
     offsets, running = {}, {}

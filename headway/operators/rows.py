@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from headway.session import cut_lineage
 
 TRIP_KEY = ["feed_id", "trip_id"]
 ROUTE_KEY = ["feed_id", "route_id"]
@@ -71,7 +72,7 @@ def number_rows(df: DataFrame, order_cols: list, name: str = "position") -> Data
     tagged = (df.repartitionByRange(*order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_rid", F.monotonically_increasing_id())
-              .checkpoint())
+              .transform(cut_lineage))
     tagged = tagged.withColumn("_part", F.shiftright("_rid", 33))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(

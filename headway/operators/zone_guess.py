@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from headway.session import cut_lineage
 
 EARTH_RADIUS_M = 6371008.8
 # Cell sizes in degrees.  The last level's 3x3 block spans the whole globe, so
@@ -68,11 +69,11 @@ def nearest_label(targets: DataFrame, labels: DataFrame, key: list[str]) -> Data
         done = (best.where(sure)
                 .select(*key, F.col("_best.zone").alias("predicted_zone"),
                         F.col("_best._d").alias("distance_m"))
-                .checkpoint())
+                .transform(cut_lineage))
         found.append(done)
         if final:
             break
-        remaining = remaining.join(done.select(*key), key, "left_anti").checkpoint()
+        remaining = remaining.join(done.select(*key), key, "left_anti").transform(cut_lineage)
         if remaining.isEmpty():
             break
     out = found[0]

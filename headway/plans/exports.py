@@ -14,7 +14,7 @@ from headway.plans.frequency import stop_frequency, trips_per_hour
 from headway.plans.zones import unmatched_stops
 from headway.plans.costing import cost_segments_of
 from headway.operators.rows import sum_or_null
-from headway.session import new_scratch_dir
+from headway.session import cut_lineage, new_scratch_dir
 from headway.sources.sinks import read_csv, write_cost_report, write_csv
 from headway.sources.tables import open_tables
 
@@ -92,7 +92,7 @@ def run_zone_costing(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
     out = out_dir.rstrip("/")
     paths = {"unmatched_stops": export_unmatched_stops(spark, data_dir, f"{out}/unmatched_stops.csv"),
              "route_zone_hours": f"{out}/route_zone_hours", "trip_zone_hours": f"{out}/trip_zone_hours"}
-    labelled = cs.labelled_segments(zn.zone_segments(t.stop_times, t.stop_zones), t.trips, t.routes).checkpoint()
+    labelled = cs.labelled_segments(zn.zone_segments(t.stop_times, t.stop_zones), t.trips, t.routes).transform(cut_lineage)
     hours = (F.col("minutes") / 60.0).alias("travel_hours")
     (zn.route_zone_minutes(labelled).select("feed_id", "route_long_name", "TariffZoneDisplayName", hours)
      .write.mode("overwrite").parquet(paths["route_zone_hours"]))

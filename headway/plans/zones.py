@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.functions.keys import stop_shape_key
 from headway.operators import costing as cs
 from headway.operators import zones as zn
 from headway.operators.rows import ROUTE_KEY, TRIP_KEY, distinct_visits, unique_routes, unique_trips
@@ -82,8 +81,8 @@ def break_point_count(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     shapes = unique_trips(t.trips, "shape_id")
     pairs = (_segments(t).select(*TRIP_KEY, "stop_id").join(shapes, TRIP_KEY, "left")
-             .select("feed_id", stop_shape_key("stop_id", "shape_id").alias("pair")))
-    return pairs.agg(F.count_distinct("feed_id", "pair").alias("n"))
+             .select("feed_id", "stop_id", F.coalesce("shape_id", F.lit("NA")).alias("shape")))
+    return pairs.dropDuplicates().agg(F.count("*").alias("n"))
 
 
 def labelled_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for the jobs in this package: adaptive execution re-plans joins and
 # partition counts from runtime sizes, splits skewed shuffle partitions (the
@@ -62,11 +62,19 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under :func:`scratch_root`."""
     root = scratch_root(spark)

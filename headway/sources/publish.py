@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from headway.functions.keys import normalised_agency
+from headway.session import cut_lineage
 
 PUBLISHED_COLUMNS = ["feed_id", "trip_id", "arrival_time", "departure_time", "stop_id", "stop_sequence"]
 MANIFEST_SCHEMA = "agency_code string, feed_id string, feed_version string, received_at timestamp"
@@ -53,14 +54,12 @@ def merge_archives(spark: SparkSession, published_dir: str, archives: DataFrame,
     w = Window.partitionBy("agency_code").orderBy(F.col("feed_version").desc(), F.col("received_at").desc())
     best = candidates.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
     changed = best.join(published, ["agency_code", "feed_id", "feed_version", "received_at"], "left_anti")
-    changed = changed.checkpoint()
+    changed = changed.transform(cut_lineage)
     if changed.isEmpty():
         return changed
-    # One row per operator in the batch: broadcast.
-    rows = (stop_times.select(*PUBLISHED_COLUMNS)
-            .join(F.broadcast(changed.select("feed_id", "agency_code")), "feed_id", "inner")
-            .dropDuplicates())
-    (rows.repartition("agency_code").write.mode("overwrite")
+    rows = (stop_times.join(changed.select("feed_id", "agency_code"), "feed_id", "inner")
+            .dropDuplicates().select("agency_code", *PUBLISHED_COLUMNS))
+    (rows.hint("rebalance", "agency_code").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("agency_code")
      .parquet(_rows_dir(published_dir)))
     manifest = best.select("agency_code", "feed_id", "feed_version", "received_at",
@@ -70,4 +69,11 @@ def merge_archives(spark: SparkSession, published_dir: str, archives: DataFrame,
 
 
 def read_published(spark: SparkSession, published_dir: str) -> DataFrame:
-    return spark.read.parquet(_rows_dir(published_dir)).select("agency_code", *PUBLISHED_COLUMNS)
+    """Visits of the feeds in the manifest.
+
+    A newer feed without visits leaves its operator's files untouched, so rows
+    of feeds that the manifest no longer names are left out here.
+    """
+    current = read_manifest(spark, published_dir).select("agency_code", "feed_id")
+    return (spark.read.parquet(_rows_dir(published_dir)).join(current, ["agency_code", "feed_id"], "left_semi")
+            .select("agency_code", *PUBLISHED_COLUMNS))

@@ -53,7 +53,7 @@ VISIT_COLUMNS = ["arrival_time", "departure_time", "stop_id", "stop_sequence", "
 DELTA_SCHEMA = ("feed_id string, route_long_name string, TariffZoneDisplayName string, "
                 "d_minutes long, d_nulls long, d_segments long")
 TRIP_STATE_SCHEMA = "visits string, contribution string"
-CLOCK = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
+CLOCK = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\Z"
 
 
 _CLOCK_RE = re.compile(CLOCK)
