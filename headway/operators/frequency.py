@@ -220,3 +220,20 @@ def frequency_series(counts: DataFrame) -> DataFrame:
                  F.coalesce(F.col("route_short_name"), F.col("route_id"))).alias("title"),
         F.row_number().over(w).cast("int").alias("position"),
         F.col("time_window").alias("label"), "n")
+
+
+#: Day types of feeds that name their services by letters.
+DAY_TYPE_CODES = {"WK": "1", "SA": "2", "SU": "3", "HD": "4"}
+
+
+def trip_starts_by_day_type(stop_times: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """Trip starts in direction 0 per route, day type and hour, over every service."""
+    t = unique_trips(trips.where("direction_id = 0"), "route_id", "service_id")
+    day_type = F.coalesce(*[F.when(F.col("service_id") == code, F.lit(day)) for code, day in DAY_TYPE_CODES.items()],
+                          "service_id")
+    starts = (distinct_visits(stop_times.where("stop_sequence = 1")).join(t, TRIP_KEY)
+              .groupBy(*ROUTE_KEY, day_type.alias("day_type"), clock_hour("arrival_time").alias("arrival_hour"))
+              .agg(F.count("*").alias("n")))
+    return (starts.join(unique_routes(routes, "route_short_name"), ROUTE_KEY, "left")
+            .select("feed_id", "route_id", "route_short_name", "day_type", "arrival_hour",
+                    hour_label("arrival_hour").alias("time_window"), "n"))

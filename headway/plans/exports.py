@@ -31,17 +31,20 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_daily_cost(spark: SparkSession, data_dir: str, directory: str,
-                      stamp: datetime.date | str | None = None) -> str:
-    """Write the weekday daily cost per zone as a dated, numbered report."""
-    daily = cs.daily_cost(cost_segments_of(open_tables(spark, data_dir)))
-    return write_cost_report(daily, directory, "daily", ["feed_id", "zone"], stamp)
+                      stamp: datetime.date | str | None = None, **options) -> str:
+    """Write the daily cost as a dated, numbered report.
+
+    ``options`` are those of :func:`headway.operators.costing.daily_cost`: by default, weekday cost per zone.
+    """
+    daily = cs.daily_cost(cost_segments_of(open_tables(spark, data_dir)), **options)
+    return write_cost_report(daily, directory, "daily", ["feed_id", *options.get("by", ("zone",))], stamp)
 
 
 def export_yearly_cost(spark: SparkSession, data_dir: str, directory: str,
-                       stamp: datetime.date | str | None = None) -> str:
-    """Write the yearly cost per zone as a dated, numbered report."""
-    yearly = cs.yearly_cost(cs.yearly_hours(cost_segments_of(open_tables(spark, data_dir))))
-    return write_cost_report(yearly, directory, "yearly", ["feed_id", "zone"], stamp)
+                       stamp: datetime.date | str | None = None, **options) -> str:
+    """Write the yearly cost as a dated, numbered report, with the options of the daily one."""
+    yearly = cs.yearly_cost(cs.yearly_hours(cost_segments_of(open_tables(spark, data_dir))), **options)
+    return write_cost_report(yearly, directory, "yearly", ["feed_id", *options.get("by", ("zone",))], stamp)
 
 
 def cost_report_export(spark: SparkSession, data_dir: str) -> DataFrame:

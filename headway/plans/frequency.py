@@ -219,3 +219,25 @@ JOIN utrips t ON t.feed_id = s.feed_id AND t.trip_id = s.trip_id
 WHERE t.direction_id = 0 AND t.service_id = '1'
   AND EXISTS (SELECT 1 FROM routes r WHERE r.feed_id = t.feed_id AND r.route_id = t.route_id
               AND r.route_short_name = '16')"""
+
+
+def trips_per_hour_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per route and hour for every day type, to compare weekday and weekend timetables."""
+    t = open_tables(spark, data_dir)
+    return fq.trip_starts_by_day_type(t.stop_times, t.trips, t.routes)
+
+
+TRIPS_PER_HOUR_BY_DAY_TYPE_SQL = """
+WITH v AS (SELECT DISTINCT * FROM stop_times WHERE stop_sequence = 1),
+t AS (SELECT DISTINCT feed_id, trip_id, route_id, service_id FROM trips WHERE direction_id = 0),
+r AS (SELECT DISTINCT feed_id, route_id, route_short_name FROM routes),
+s AS (SELECT t.feed_id, t.route_id,
+             CASE service_id WHEN 'WK' THEN '1' WHEN 'SA' THEN '2' WHEN 'SU' THEN '3' WHEN 'HD' THEN '4'
+                             ELSE service_id END AS day_type,
+             CASE WHEN regexp_full_match(arrival_time, '[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]')
+                  THEN CAST(split_part(arrival_time, ':', 1) AS INTEGER) END AS h
+      FROM v JOIN t USING (feed_id, trip_id)),
+c AS (SELECT feed_id, route_id, day_type, CASE WHEN h >= 24 THEN h - 24 ELSE h END AS arrival_hour, count(*) AS n
+      FROM s GROUP BY ALL)
+SELECT c.feed_id, c.route_id, r.route_short_name, day_type, arrival_hour, arrival_hour || ':00' AS time_window, n
+FROM c LEFT JOIN r USING (feed_id, route_id)"""
