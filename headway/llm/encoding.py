@@ -1,13 +1,15 @@
 """Token ids of whole texts from a word-level BPE vocabulary file.
 
-The vocabulary drops white space and never joins text across it, so each
-distinct word is encoded once per Python process and texts are put together
-from the results.
+The vocabulary drops white space and joins neither text across it nor a letter
+with punctuation other than an apostrophe.  Texts are cut there, each distinct
+piece is encoded once per Python process, and texts are put together from the
+results.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -15,7 +17,13 @@ import pyarrow as pa
 
 from headway.llm.text import text_blocks
 
-CACHED_WORDS = 400_000
+CACHED_PIECES = 800_000
+
+#: Runs without white space, cut between ASCII letters and ASCII punctuation or digits.  Apostrophes,
+#: controls and all other characters stay with what is around them.
+_SOLID = rb"(?:[A-Za-z]++|[!-&(-@\[-`{-~]++)"
+_OTHER = rb"[^A-Za-z!-&(-@\[-`{-~\x20\x09-\x0D]++"
+PIECE = re.compile(rb"%b(?:%b%b?)*+|(?:%b%b?)++" % (_SOLID, _OTHER, _SOLID, _OTHER, _SOLID))
 
 
 class WordEncoder:
@@ -33,15 +41,16 @@ class WordEncoder:
         """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
         out = []
         for first, last, data, offsets in text_blocks(column):
-            data = data.tobytes()
-            split = [data[offsets[i]:offsets[i + 1]].split() for i in range(last - first)]
-            if len(self._cache) > CACHED_WORDS:
+            texts = [data[offsets[i]:offsets[i + 1]].tobytes() for i in range(last - first)]
+            # Special tokens are punctuation and letters, so texts that may hold some are cut at white space only.
+            split = [t.split() if b"<|" in t else PIECE.findall(t) for t in texts]
+            if len(self._cache) > CACHED_PIECES:
                 self._cache.clear()
             cache = self._cache
-            new = [w for w in {w for words in split for w in words} if w not in cache]
-            coded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            cache.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded, strict=True))
-            out += [b"".join([cache[w] for w in words]) for words in split]
+            new = [p for p in set().union(*split) if p not in cache]
+            coded = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
+            cache.update((p, np.array(c.ids, "<u4").tobytes()) for p, c in zip(new, coded, strict=True))
+            out += [b"".join([cache[p] for p in pieces]) for pieces in split]
         return out
 
 
