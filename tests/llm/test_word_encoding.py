@@ -19,3 +19,4 @@ def test_pieces_encode_like_whole_texts():
     coder = encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     whole = coder._tokenizer.encode_batch(texts, add_special_tokens=False)
     assert coder.encode(pa.array([*texts, None])) == [*[np.array(w.ids, "<u4").tobytes() for w in whole], b""]
+    assert coder.encode(pa.array([None, "", "don't stop."])) == [b"", b"", np.array(whole[1].ids, "<u4").tobytes()]
