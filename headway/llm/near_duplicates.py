@@ -4,9 +4,11 @@ Every document is a set of word shingles.  Documents with equal sets are merged
 first.  The others get a MinHash signature, which is sorted in several orders,
 each starting at another place of the signature.  Documents that share a long
 prefix in one order stand next to each other; the prefix that a region needs
-grows until few documents share it, so crowded regions are searched deeper and
-no bucket is ever compared pair by pair.  Candidates are confirmed on their full
-shingle sets, and confirmed links are joined into components.
+grows until few documents share it, so crowded regions are searched deeper.
+Candidates are confirmed on their full shingle sets, and confirmed links are
+joined into components.  Where a crowded region still holds several components,
+all its documents are then compared across them: first by signature, then the
+ones that may have a partner by their full sets.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ SIGNATURE = 48
 ORDERS = tuple(range(0, SIGNATURE, 4))
 #: Least number of values that neighbours share, and most documents compared with each other.
 LEAST_DEPTH, REGION = 2, 6
+#: Documents in each of the two shares of a crowded region that one task compares, and shingles it looks at together.
+SHARE, COLUMNS = 256, 4096
 
 _SALTS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -146,6 +150,100 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(_confirm(percent), "a long, b long"))
 
 
+def _in_cells(members: DataFrame) -> DataFrame:
+    """Deal the members of each region with several components to cells; every two members meet in one.
+
+    A region is split into shares of about ``SHARE`` members, and a cell has two of them.
+    """
+    shares = (members.groupBy("region")
+              .agg(F.ceil(F.count(F.lit(1)) / SHARE).cast("int").alias("shares"),
+                   F.min("component").alias("_least"), F.max("component").alias("_most"))
+              .where("_least < _most").select("region", "shares"))
+    return (members.join(shares, "region")
+            .withColumn("own", F.pmod(F.xxhash64("doc_id"), "shares").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+            .drop("shares", "own", "other"))
+
+
+def _apart(table: pa.Table) -> np.ndarray:
+    component = table["component"].to_numpy()
+    return component[:, None] != component
+
+
+def _hopeful(least_share: float):
+    """Members of a cell whose signature is close to one of another component."""
+    def run(table: pa.Table) -> pa.Table:
+        signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, SIGNATURE)
+        same = np.zeros((len(signature), len(signature)), np.uint8)
+        for values in signature.T:
+            same += values[:, None] == values
+        fit = (same >= least_share * SIGNATURE) & _apart(table)
+        return table.select(["region", "doc_id"]).filter(pa.array(fit.any(1)))
+    return run
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that every two different sets share."""
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts[column] > 1
+    of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[shared]
+    column = (np.cumsum(counts > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    of, column = of[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        i, j = np.searchsorted(column, [first, first + COLUMNS])
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[of[i:j], column[i:j] - first] = 1
+        common += has @ has.T
+    return common
+
+
+def _joining(percent: int):
+    """Links that join all members of a cell which overlap enough across components, one fewer than they are at most."""
+    def run(table: pa.Table) -> pa.Table:
+        ids = table["doc_id"].to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+        sizes, common = np.array([len(s) for s in sets]), _common(sets)
+        near = (100 * common >= percent * (sizes[:, None] + sizes - common)) & _apart(table)
+        left, right, unseen = [], [], np.ones(len(ids), bool)
+        for root in range(len(ids)):
+            reached = [root] if unseen[root] else []
+            unseen[root] = False
+            while reached:
+                i = reached.pop()
+                new = np.flatnonzero(near[i] & unseen)
+                unseen[new] = False
+                reached.extend(new)
+                left.append(np.full(len(new), ids[i]))
+                right.append(ids[new])
+        a, b = (np.concatenate([np.empty(0, np.int64), *x]) for x in (left, right))
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return run
+
+
+def _crowded_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, words: int, percent: int,
+                   least_share: float) -> DataFrame:
+    """Links between different ``groups`` within regions too crowded to have been compared pair by pair."""
+    regions = [F.concat(F.lit(bytes([i])), F.substring("signature", 2 * o + 1, 2 * LEAST_DEPTH))
+               for i, o in enumerate(ORDERS)]
+    places = classes.select(F.col("first_id").alias("doc_id"), "signature", F.explode(F.array(*regions)).alias("region"))
+    crowded = cut(places.groupBy("region").count().where(F.col("count") > REGION).select("region"))
+    labels = groups.select(F.col("node").alias("doc_id"), "label")
+    members = cut(only_keys(places, crowded, "region").join(labels, "doc_id", "left")
+                  .select("region", "doc_id", F.coalesce("label", "doc_id").alias("component"), "signature"))
+    cell = ["region", "low", "high"]
+    hopeful = cut(_in_cells(members).groupBy(*cell)
+                  .applyInArrow(_hopeful(least_share), "region binary, doc_id long").dropDuplicates())
+    wanted = cut(hopeful.select("doc_id").dropDuplicates())
+    sets = (only_keys(docs, wanted, "doc_id").mapInArrow(_sets(words), "doc_id long, shingles binary")
+            .dropDuplicates(["doc_id"]))
+    rest = hopeful.join(members.drop("signature"), ["region", "doc_id"])
+    return (_in_cells(rest).join(sets, "doc_id").groupBy(*cell)
+            .applyInArrow(_joining(percent), "a long, b long").dropDuplicates())
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
@@ -186,7 +284,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     between = (pairs.join(left, "a", "left").join(right, "b", "left")
                .where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
                .join(likely, ["a", "b"], "left_anti"))
-    more = cut(_confirmed(between, sets, percent))
+    more = cut(_confirmed(between, sets, percent)
+               .union(_crowded_links(docs, classes, groups, words, percent, least)))
     if not more.isEmpty():
         groups = components(links.union(more))
 

@@ -59,6 +59,21 @@ def test_near_duplicates_match_all_pairs(documents):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_near_duplicates_join_all_edits_of_one_original(spark):
+    # Made-up words: every copy replaces other places, so copies are like the original but not like each other.
+    rng = random.Random(11)
+    original = [f"w{i}" for i in range(300)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 601):
+        copy = list(original)
+        for place in rng.sample(range(10, 290, 10), 5):
+            copy[place] = f"x{i}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates(docs, percent=84).collect()
+    assert len(got) == 601 and {r.component_id for r in got} == {0} and [r.doc_id for r in got if r.kept] == [0]
+
+
 def test_repeated_passages_match_a_scan(documents):
     first, expected = {}, {}
     for i, text, *_ in corpus():
