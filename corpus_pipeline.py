@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm import near_duplicates, packing, quality_classifier, repeated_passages, toxicity
+from headway.llm.tables import cut
 from headway.session import new_scratch_dir
 
 
@@ -28,17 +29,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return scored.where(F.col("toxicity_score") < toxicity.THRESHOLD).select(docs.columns)
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add ``row_id``, which tells rows of one ``doc_id`` apart and has the order of ``doc_id``; null where that is."""
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    order = ["doc_id", F.xxhash64("text")]
+    return cut(docs.repartitionByRange(*order).sortWithinPartitions(*order)
+               .withColumn("row_id", F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_ids(docs)
+    groups = near_duplicates.near_duplicates(rows, "row_id")
+    copies = groups.where("not kept").select(F.col("doc_id").alias("row_id"))
+    return rows.join(copies, "row_id", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document has; documents without a word left go."""
-    cut = repeated_passages.remove_repeated_passages(docs)
+    shortened = repeated_passages.remove_repeated_passages(with_row_ids(docs), "row_id")
     rest = [F.col(f"document.{c}") for c in docs.columns if c not in ("text", "n_chars")]
-    return (cut.where("n_words > n_removed")
+    return (shortened.where("n_words > n_removed")
             .select(*rest, "text", F.char_length("text").cast("long").alias("n_chars")).select(docs.columns))
 
 
