@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm import near_duplicates, packing, quality_classifier, repeated_passages, toxicity
+from headway.llm.samples import labelled_texts
 from headway.llm.tables import cut
 from headway.session import new_scratch_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    scored = quality_classifier.score_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    """Drop documents that the quality classifier rejects; without a labelled text to learn from, keep all."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    known = labelled_texts(docs, labels, "quality", quality_classifier.TRAINING_DOCUMENTS)
+    if known.where(F.col("text").rlike(r"[^ \t-\r]")).isEmpty():
+        return docs
+    scored = quality_classifier.score_quality(docs, labels)
     return scored.where(F.col("quality_score") >= quality_classifier.THRESHOLD).select(docs.columns)
 
 

@@ -22,3 +22,12 @@ def test_repeated_ids_are_judged_row_by_row(spark):
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
     left = {(r.doc_id, " ".join(r.text.split())) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
     assert left == {(1, f"{one} {shared}"), (2, two), (2, three)}
+
+
+def test_documents_stay_when_no_label_is_usable(spark, tmp_path):
+    # Document 5 is held out of training, document 1 has no label and document 2 no words.
+    docs = spark.createDataFrame([(1, prose(1)), (2, " \n"), (5, prose(3))], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, None), (2, 1), (5, 1)], "doc_id long, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted([1, 2, 5])
