@@ -5,4 +5,4 @@ from headway.functions.clock import (
     service_minute, window_label, wrapped_hours, wrapped_minute,
 )
 from headway.functions.keys import normalised_agency, stop_key, stop_number, stop_shape_key
-from headway.functions.cost import annualise, days_per_year, segment_cost
+from headway.functions.cost import annualise, day_type, days_per_year, segment_cost

@@ -10,11 +10,12 @@ contains it null rather than silently smaller.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.functions.cost import days_per_year, segment_cost
+from headway.functions.cost import day_type, days_per_year, segment_cost
 from headway.operators.rows import ROUTE_KEY, TRIP_KEY, sum_or_null, unique_routes, unique_trips
 
 # Grouping keys offered by the report and the segment columns they name.
@@ -101,3 +102,43 @@ def yearly_cost(yearly: DataFrame, by: Sequence[str] = ("zone",), hourly_cost: f
     grouped = select_segments(yearly, day_types, routes).groupBy("feed_id", *keys).agg(
         sum_or_null("year_cents").alias("_cents"))
     return _priced(grouped, keys, hourly_cost)
+
+
+def complete_trip_cost(segments: DataFrame, hourly_cost: float = 100, weekdays: int = 255, saturdays: int = 55,
+                       sundays: int = 55) -> DataFrame:
+    """Daily and yearly hours and cost over trips with complete clocks, for every grouping of the report.
+
+    ``segments`` are those of :func:`cost_segments`.  ``grouping`` names the keys
+    of a row, as in ``zone,day_type``; the other keys are null.  ``trips`` and
+    ``trips_left_out`` count the complete and incomplete trips with a segment in
+    the group.
+
+    Segments shrink to one row per trip and zone, and those to one per zone,
+    route and day type, before grouping sets total them in one pass.  A trip in
+    several zones must count once where zones are not told apart, so counts of
+    first rows of trips are kept beside counts of all rows.
+    """
+    trip = Window.partitionBy("feed_id", "trip")
+    per_trip = (segments.withColumn("day_type", day_type("day_type")).where(F.col("day_type").isin("1", "2", "3"))
+                .groupBy("feed_id", "trip", "route", "day_type", "zone")
+                .agg(F.sum("cents").alias("cents"), F.bool_or(F.col("cents").isNull()).alias("_unknown"))
+                .withColumn("_left_out", F.bool_or("_unknown").over(trip))
+                .withColumn("_first", F.row_number().over(trip.orderBy("zone")) == 1))
+    left_out, first = F.col("_left_out"), F.col("_first")
+    cells = (per_trip.groupBy("feed_id", *GROUP_KEYS)
+             .agg(F.count_if(~left_out).alias("_trips"), F.count_if(~left_out & first).alias("_first_trips"),
+                  F.count_if(left_out).alias("_out"), F.count_if(left_out & first).alias("_first_out"),
+                  F.coalesce(F.sum(F.when(~left_out, F.col("cents"))), F.lit(0)).alias("_day"))
+             .withColumn("_year", F.col("_day") * days_per_year("day_type", weekdays, saturdays, sundays)))
+    sets = [["feed_id", *keys] for n in (1, 2, 3) for keys in combinations(GROUP_KEYS, n)]
+    by_zone = F.grouping("zone") == 0
+    daily, yearly = F.sum("_day") / 100.0, F.sum("_year") / 100.0
+    names = F.concat_ws(",", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in GROUP_KEYS])
+    return (cells.groupingSets(sets, "feed_id", *GROUP_KEYS)
+            .agg(names.alias("grouping"),
+                 F.when(by_zone, F.sum("_trips")).otherwise(F.sum("_first_trips")).alias("trips"),
+                 F.when(by_zone, F.sum("_out")).otherwise(F.sum("_first_out")).alias("trips_left_out"),
+                 daily.alias("daily_hours"), segment_cost(daily, hourly_cost).alias("daily_cost"),
+                 yearly.alias("yearly_hours"), segment_cost(yearly, hourly_cost).alias("yearly_cost"))
+            .select("feed_id", "grouping", *GROUP_KEYS, "trips", "trips_left_out", "daily_hours", "daily_cost",
+                    "yearly_hours", "yearly_cost"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.clock import clock_hour, hour_label, window_label, wrapped_minute
+from headway.functions.cost import day_type
 from headway.operators.rows import ROUTE_KEY, TRIP_KEY, distinct_visits, unique_routes, unique_trips
 
 
@@ -62,13 +63,10 @@ def busiest_service(trips: DataFrame) -> DataFrame:
             .where("_rank = 1").drop("_rank"))
 
 
-def busiest_service_trips(trips: DataFrame) -> DataFrame:
-    """``(feed_id, trip_id, ...)`` of trips in their feed's busiest service.
-
-    The busiest-service table has one row per feed, so it is broadcast.
-    """
+def busiest_service_trips(trips: DataFrame, *columns: str) -> DataFrame:
+    """Trips of their feed's busiest service: keys, service, route, direction and any further ``columns``."""
     top = busiest_service(trips).select("feed_id", "service_id")
-    return (unique_trips(trips, "service_id", "route_id", "direction_id")
+    return (unique_trips(trips, "service_id", "route_id", "direction_id", *columns)
             .join(top, ["feed_id", "service_id"], "left_semi"))
 
 
@@ -190,7 +188,6 @@ def stop_overlay(stop_times: DataFrame, trips: DataFrame, routes: DataFrame,
     colours = (routes.where(F.col("route_short_name") == short_name)
                .groupBy("feed_id").agg(F.min_by("route_color", "route_id").alias("_color"))
                .select("feed_id", F.concat(F.lit("#"), F.col("_color")).alias("line_color")))
-    # One row per feed: bounded by the number of feeds, so broadcast.
     return (with_window_labels(counts, span_minutes)
             .join(colours, "feed_id", "left")
             .select("feed_id", "stop_id", "window_id", "x_axis", "n_all", "n_line", "line_color"))
@@ -222,17 +219,11 @@ def frequency_series(counts: DataFrame) -> DataFrame:
         F.col("time_window").alias("label"), "n")
 
 
-#: Day types of feeds that name their services by letters.
-DAY_TYPE_CODES = {"WK": "1", "SA": "2", "SU": "3", "HD": "4"}
-
-
 def trip_starts_by_day_type(stop_times: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Trip starts in direction 0 per route, day type and hour, over every service."""
     t = unique_trips(trips.where("direction_id = 0"), "route_id", "service_id")
-    day_type = F.coalesce(*[F.when(F.col("service_id") == code, F.lit(day)) for code, day in DAY_TYPE_CODES.items()],
-                          "service_id")
     starts = (distinct_visits(stop_times.where("stop_sequence = 1")).join(t, TRIP_KEY)
-              .groupBy(*ROUTE_KEY, day_type.alias("day_type"), clock_hour("arrival_time").alias("arrival_hour"))
+              .groupBy(*ROUTE_KEY, day_type("service_id").alias("day_type"), clock_hour("arrival_time").alias("arrival_hour"))
               .agg(F.count("*").alias("n")))
     return (starts.join(unique_routes(routes, "route_short_name"), ROUTE_KEY, "left")
             .select("feed_id", "route_id", "route_short_name", "day_type", "arrival_hour",

@@ -60,27 +60,27 @@ def sum_or_null(c) -> Column:
     return F.when(F.count(col) == F.count(F.lit(1)), F.sum(col))
 
 
-def number_rows(df: DataFrame, order_cols: list, name: str = "position") -> DataFrame:
-    """Add a dense 1..N position in a global order without a single-partition window.
-
-    Rows are range-partitioned and sorted, tagged with
-    ``monotonically_increasing_id`` (partition index in the upper bits, row
-    index within the partition in the lower bits) and checkpointed so both
-    uses below see the same rows.  Per-partition row counts (one row per
-    partition) give each partition its offset.
+def number_rows(df: DataFrame, order_cols: list, name: str = "position", within: list[str] | None = None) -> DataFrame:
+    """Add a dense 1..N position in a global order, or in each group of the columns ``within``.
+
+    No task sorts more than its share, however large a group is.  Rows are
+    range-partitioned and sorted, tagged with ``monotonically_increasing_id``
+    (partition index in the upper bits, row index within the partition in the
+    lower bits) and checkpointed so both uses below see the same rows.  A
+    partition holds each of its groups in one run; the runs' sizes, one row per
+    partition and group, give every run its offset.
     """
-    tagged = (df.repartitionByRange(*order_cols)
-              .sortWithinPartitions(*order_cols)
+    groups = within or []
+    order = [*groups, *order_cols]
+    tagged = (df.repartitionByRange(*order)
+              .sortWithinPartitions(*order)
               .withColumn("_rid", F.monotonically_increasing_id())
-              .transform(cut_lineage))
-    tagged = tagged.withColumn("_part", F.shiftright("_rid", 33))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    low_bits = (1 << 33) - 1
-    return (tagged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_rid").bitwiseAND(F.lit(low_bits)) + 1)
-                        .cast("int"))
-            .drop("_part", "_offset", "_rid"))
+              .transform(cut_lineage)
+              .withColumn("_part", F.shiftright("_rid", 33)))
+    runs = tagged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_size"), F.min("_rid").alias("_start"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("_part", *groups, "_start", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    # Without groups there is one run per partition, which is few enough to send everywhere.
+    return (tagged.join(runs if groups else F.broadcast(runs), ["_part", *groups])
+            .withColumn(name, (F.col("_offset") + F.col("_rid") - F.col("_start") + 1).cast("int"))
+            .drop("_part", "_offset", "_start", "_rid"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.clock import wrapped_hours
@@ -41,9 +41,7 @@ def timetable(stop_times: DataFrame, trips: DataFrame, routes: DataFrame) -> Dat
 
 def numbered_ids(df: DataFrame, id_col: str, name: str) -> DataFrame:
     """Number the distinct ids of each feed 1..N in text order of the id."""
-    ids = df.select("feed_id", id_col).dropDuplicates()
-    w = Window.partitionBy("feed_id").orderBy(id_col)
-    return ids.withColumn(name, F.row_number().over(w).cast("int"))
+    return number_rows(df.select("feed_id", id_col).dropDuplicates(), [id_col], name, ["feed_id"])
 
 
 def surrogate_keys(stops: DataFrame, routes: DataFrame) -> DataFrame:

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.clock import service_minute
+from headway.functions.cost import day_type
 from headway.functions.keys import stop_number
-from headway.operators.rows import TRIP_KEY, distinct_visits, sum_or_null, trip_window
+from headway.operators.rows import TRIP_KEY, distinct_visits, sum_or_null, trip_window, unique_trips
 
 REGISTER_COLUMNS = ["StopPointNumber", "StopPointId", "StopPointName", "StopPointDisplayName",
                     "TariffZoneKey", "TariffZoneNumber", "TariffZoneDisplayName",
@@ -91,16 +92,21 @@ def with_zone_neighbours(zoned: DataFrame, zone: str = "TariffZoneNumber") -> Da
             .withColumn("next_zone", F.coalesce(F.lead(zone).over(w), F.col(zone))))
 
 
+def with_breaks(zoned: DataFrame) -> DataFrame:
+    """Add ``is_break`` (and what it is found from) to every visit, zoned or not."""
+    z = F.col("TariffZoneNumber")
+    return with_zone_neighbours(with_trip_boundaries(zoned)).withColumn(
+        "is_break", z.isNotNull() & (F.col("is_first") | F.col("is_last")
+                                     | (z != F.col("prev_zone")) | (z != F.col("next_zone"))))
+
+
 def zone_breaks(zoned: DataFrame) -> DataFrame:
     """Zoned visits that start or end a trip or lie beside a zone change.
 
     Neighbours are found before unzoned visits are dropped, which is what
     lets an unzoned stop hide a border.
     """
-    z = F.col("TariffZoneNumber")
-    marked = with_zone_neighbours(with_trip_boundaries(zoned))
-    return marked.where(z.isNotNull() & (F.col("is_first") | F.col("is_last")
-                                         | (z != F.col("prev_zone")) | (z != F.col("next_zone"))))
+    return with_breaks(zoned).where("is_break").drop("is_break")
 
 
 def segment_hours(breaks: DataFrame) -> DataFrame:
@@ -143,6 +149,31 @@ def route_zone_minutes(labelled: DataFrame) -> DataFrame:
         sum_or_null("minutes").alias("minutes"))
 
 
+def minutes_by_hour(segments: DataFrame, trips: DataFrame) -> DataFrame:
+    """Running hours per zone, day type and clock hour.
+
+    A segment's minutes go to the clock hours they lie in; those of a segment
+    whose next break is earlier count as negative.  Hours of 24 or more lose 24
+    once.  Segments without a known time only give their zone and day type one
+    row with null hour and hours.
+    """
+    start = service_minute("arrival_time")
+    known = (segments.join(unique_trips(trips, "service_id"), TRIP_KEY, "left")
+             .select("feed_id", "TariffZoneDisplayName", day_type("service_id").alias("day_type"), "minutes",
+                     F.least(start, start + F.col("minutes")).alias("_from"),
+                     F.greatest(start, start + F.col("minutes")).alias("_to"))
+             .where("minutes IS NULL OR minutes <> 0"))
+    # A segment of unknown time gets the single hour null.
+    hours = F.when(F.col("minutes").isNull(), F.array(F.lit(None).cast("long"))).otherwise(
+        F.sequence(F.floor(F.col("_from") / 60), F.floor((F.col("_to") - 1) / 60)))
+    inside = F.least("_to", (F.col("_hour") + 1) * 60) - F.greatest("_from", F.col("_hour") * 60)
+    hour = F.when(F.col("_hour") >= 24, F.col("_hour") - 24).otherwise(F.col("_hour")).cast("int")
+    return (known.withColumn("_hour", F.explode(hours))
+            .groupBy("feed_id", "TariffZoneDisplayName", "day_type", hour.alias("hour"))
+            .agg((F.sum(F.when(F.col("_hour").isNotNull(), F.signum("minutes").cast("long") * inside)) / 60.0)
+                 .alias("travel_hours")))
+
+
 # --- audits ------------------------------------------------------------------------
 
 def unmatched_stops(stop_times: DataFrame, stop_zones: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.operators import calendars
 from headway.operators import costing as cs
 from headway.operators import zones as zn
 from headway.plans import sql_parts as q
+from headway.session import new_scratch_dir
 from headway.sources.tables import open_tables
 
 SEGMENT_COLUMNS = ["feed_id", "route", "trip", "zone", "hours", "day_type"]
@@ -68,6 +70,26 @@ def yearly_cost(spark: SparkSession, data_dir: str, by=("zone",), hourly_cost: f
     return cs.yearly_cost(cs.yearly_hours(seg), by, hourly_cost, day_types, routes)
 
 
+def complete_trip_cost(spark: SparkSession, data_dir: str, hourly_cost: float = 100) -> DataFrame:
+    """Daily and yearly hours and cost over trips with complete clocks, for every grouping, beside the trips left out."""
+    return cs.complete_trip_cost(cost_segments_of(open_tables(spark, data_dir)), hourly_cost)
+
+
+def calendar_zone_cost(spark: SparkSession, data_dir: str, hourly_cost: float = 100,
+                       days_path: str | None = None) -> DataFrame:
+    """Hours and cost per zone and month from the days that each service really runs.
+
+    The running days per feed, service and year are written as parquet to
+    ``days_path`` (by default a new folder in the session's shared scratch
+    storage) and read back for the costs.
+    """
+    t = open_tables(spark, data_dir)
+    path = days_path or new_scratch_dir(spark, "running-days")
+    calendars.running_days(t.calendar, t.calendar_dates).write.mode("overwrite").parquet(path)
+    return calendars.monthly_zone_cost(zn.zone_segments(t.stop_times, t.stop_zones), t.trips,
+                                       spark.read.parquet(path), hourly_cost)
+
+
 # --- expected-result SQL (DuckDB), used by the tests -------------------------------------
 
 COST_SEGMENTS_SQL = f"""WITH {q.SEGMENTS}
@@ -101,3 +123,42 @@ YEARLY_COST_SQL = f"""WITH {q.SEGMENTS}
 SELECT feed_id, zone, {q.null_sum('cents * ' + q.days('day_type'))} / 100::DOUBLE AS hours,
        {q.null_sum('cents * ' + q.days('day_type'))} / 100::DOUBLE * 100 AS cost
 FROM cost_segments WHERE day_type IN ('1') GROUP BY feed_id, zone"""
+
+COMPLETE_TRIP_COST_SQL = f"""WITH {q.SEGMENTS},
+typed AS (
+  SELECT feed_id, trip, route, zone, cents,
+         CASE day_type WHEN 'WK' THEN '1' WHEN 'SA' THEN '2' WHEN 'SU' THEN '3' ELSE day_type END AS day_type,
+         count(*) FILTER (WHERE cents IS NULL) OVER (PARTITION BY feed_id, trip) > 0 AS left_out
+  FROM cost_segments)
+SELECT feed_id, concat_ws(',', CASE WHEN grouping(zone) = 0 THEN 'zone' END, CASE WHEN grouping(route) = 0 THEN 'route' END,
+                          CASE WHEN grouping(day_type) = 0 THEN 'day_type' END) AS grouping, zone, route, day_type,
+       count(DISTINCT trip) FILTER (WHERE NOT left_out) AS trips,
+       count(DISTINCT trip) FILTER (WHERE left_out) AS trips_left_out,
+       coalesce(sum(cents) FILTER (WHERE NOT left_out), 0) / 100::DOUBLE AS daily_hours,
+       coalesce(sum(cents) FILTER (WHERE NOT left_out), 0)::DOUBLE AS daily_cost,
+       coalesce(sum(cents * {q.days('day_type')}) FILTER (WHERE NOT left_out), 0) / 100::DOUBLE AS yearly_hours,
+       coalesce(sum(cents * {q.days('day_type')}) FILTER (WHERE NOT left_out), 0)::DOUBLE AS yearly_cost
+FROM typed WHERE day_type IN ('1', '2', '3')
+GROUP BY GROUPING SETS ((feed_id, zone), (feed_id, route), (feed_id, day_type), (feed_id, zone, route),
+                        (feed_id, zone, day_type), (feed_id, route, day_type), (feed_id, zone, route, day_type))"""
+
+CALENDAR_ZONE_COST_SQL = f"""WITH {q.SEGMENTS},
+days AS (
+  SELECT DISTINCT feed_id, service_id, date FROM calendar_dates WHERE exception_type = 1
+  UNION
+  SELECT feed_id, service_id, date FROM (
+    SELECT c.*, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS date FROM calendar c) c
+  WHERE [sunday, monday, tuesday, wednesday, thursday, friday, saturday][dayofweek(date) + 1] = 1
+    AND NOT EXISTS (SELECT 1 FROM calendar_dates x WHERE x.feed_id = c.feed_id AND x.service_id = c.service_id
+                    AND x.date = c.date AND x.exception_type = 2)),
+months AS (SELECT feed_id, service_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS days
+           FROM days GROUP BY ALL),
+whole AS (SELECT feed_id, trip_id, count(minutes) = count(*) AS complete FROM segments GROUP BY ALL),
+parts AS (SELECT l.feed_id, l.trip_id, l.service_id, TariffZoneDisplayName AS zone, any_value(complete) AS complete,
+                 sum(minutes) AS minutes
+          FROM labelled l JOIN whole w ON w.feed_id = l.feed_id AND w.trip_id = l.trip_id GROUP BY ALL)
+SELECT p.feed_id, zone, month, coalesce(sum(minutes * days) FILTER (WHERE complete), 0) / 60::DOUBLE AS travel_hours,
+       coalesce(sum(minutes * days) FILTER (WHERE complete), 0) / 60::DOUBLE * 100 AS cost,
+       count(*) FILTER (WHERE NOT complete) AS trips_left_out
+FROM parts p JOIN months m ON m.feed_id = p.feed_id AND m.service_id = p.service_id
+GROUP BY p.feed_id, zone, month"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import costing as cs
+from headway.operators import distance
 from headway.operators import zones as zn
 from headway.operators.rows import ROUTE_KEY, TRIP_KEY, distinct_visits, unique_routes, unique_trips
 from headway.plans import sql_parts as q
@@ -117,6 +118,18 @@ def route_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_zone_hours_of(open_tables(spark, data_dir))
 
 
+def zone_hours_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running hours per zone, day type and hour of day, to cost peak and off-peak service separately."""
+    t = open_tables(spark, data_dir)
+    return zn.minutes_by_hour(_segments(t), t.trips)
+
+
+def route_zone_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle kilometres per route and zone: the distance side of costing."""
+    t = open_tables(spark, data_dir)
+    return distance.route_zone_km(t.stop_times, t.trips, t.routes, t.stops, t.stop_zones)
+
+
 def register_zone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops whose current zone differs from a retired register entry's zone."""
     return zn.register_zone_changes(open_tables(spark, data_dir).stop_zones)
@@ -194,3 +207,47 @@ SELECT DISTINCT o.StopPointNumber, o.TariffZoneNumber AS old_zone, r.TariffZoneN
 FROM stop_zones o JOIN register r ON r.StopPointNumber = o.StopPointNumber
 WHERE o.IsCurrent = 0 AND o.StopPointTypeCode = 'BUSSTOP' AND o.TariffZoneNumber IS NOT NULL
   AND o.TariffZoneNumber <> r.TariffZoneNumber"""
+
+ZONE_HOURS_BY_HOUR_SQL = f"""WITH {q.SEGMENTS},
+typed AS (
+  SELECT feed_id, TariffZoneDisplayName, minute AS start, minutes,
+         CASE service_id WHEN 'WK' THEN '1' WHEN 'SA' THEN '2' WHEN 'SU' THEN '3' WHEN 'HD' THEN '4'
+                         ELSE service_id END AS day_type
+  FROM labelled),
+each_minute AS (
+  SELECT feed_id, TariffZoneDisplayName, day_type, sign(minutes) AS one,
+         unnest(range(least(start, start + minutes), greatest(start, start + minutes))) // 60 AS h
+  FROM typed WHERE minutes IS NOT NULL),
+pieces AS (
+  SELECT feed_id, TariffZoneDisplayName, day_type, CASE WHEN h >= 24 THEN h - 24 ELSE h END AS h, one FROM each_minute
+  UNION ALL SELECT feed_id, TariffZoneDisplayName, day_type, NULL, NULL FROM typed WHERE minutes IS NULL)
+SELECT feed_id, TariffZoneDisplayName, day_type, CAST(h AS INTEGER) AS hour, sum(one) / 60::DOUBLE AS travel_hours
+FROM pieces GROUP BY ALL"""
+
+ROUTE_ZONE_KM_SQL = f"""WITH {q.SEGMENTS},
+placed AS (
+  SELECT m.*, p.spot, (TariffZoneNumber IS NOT NULL AND (is_first OR is_last OR TariffZoneNumber <> prev_zone
+                                                       OR TariffZoneNumber <> next_zone)) AS is_break
+  FROM marked m LEFT JOIN (SELECT DISTINCT feed_id, stop_id, {{'lat': stop_lat, 'lon': stop_lon}} AS spot FROM stops
+                           WHERE stop_lat <> 0 AND stop_lon <> 0) p USING (feed_id, stop_id)),
+filled AS (
+  SELECT *, coalesce(last_value(spot IGNORE NULLS) OVER past, first_value(spot IGNORE NULLS) OVER future) AS pos,
+         count(*) FILTER (WHERE is_break) OVER past AS nth, count(*) FILTER (WHERE is_break) OVER trip AS breaks
+  FROM placed
+  WINDOW trip AS (PARTITION BY feed_id, trip_id),
+         past AS (PARTITION BY feed_id, trip_id ORDER BY {q.VISIT_ORDER} ROWS UNBOUNDED PRECEDING),
+         future AS (PARTITION BY feed_id, trip_id ORDER BY {q.VISIT_ORDER}
+                    ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+steps AS (
+  SELECT *, lead(pos) OVER (PARTITION BY feed_id, trip_id ORDER BY {q.VISIT_ORDER}) AS nxt FROM filled),
+legs AS (
+  SELECT feed_id, trip_id, any_value(TariffZoneDisplayName) FILTER (WHERE is_break) AS TariffZoneDisplayName,
+         CASE WHEN any_value(pos) IS NULL THEN NULL WHEN nth = any_value(breaks) THEN 0 ELSE
+           sum(12742 * asin(sqrt(least(1, sin(radians(nxt.lat - pos.lat) / 2) ** 2 + cos(radians(pos.lat))
+               * cos(radians(nxt.lat)) * sin(radians(nxt.lon - pos.lon) / 2) ** 2)))) END AS km
+  FROM steps WHERE nth > 0 GROUP BY feed_id, trip_id, nth)
+SELECT l.feed_id, r.route_long_name, l.TariffZoneDisplayName,
+       CASE WHEN count(km) = count(*) THEN sum(km) END AS travel_km
+FROM legs l LEFT JOIN utrips t ON t.feed_id = l.feed_id AND t.trip_id = l.trip_id
+LEFT JOIN uroutes r ON r.feed_id = t.feed_id AND r.route_id = t.route_id
+GROUP BY ALL"""

@@ -3,7 +3,8 @@
 The five GTFS tables (``routes``, ``trips``, ``stops``, ``stop_times``,
 ``shapes``) carry ``feed_id`` naming the archive they came from, so one set of
 tables holds many feeds.  ``stop_zones`` is the national stop register and
-``feed_archives`` lists the received archives.
+``feed_archives`` lists the received archives.  ``calendar`` and
+``calendar_dates`` say on which dates each service of a feed runs.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 FEED_TABLES = ("routes", "trips", "stops", "stop_times", "shapes")
-ALL_TABLES = FEED_TABLES + ("stop_zones", "feed_archives")
+ALL_TABLES = FEED_TABLES + ("stop_zones", "feed_archives", "calendar", "calendar_dates")
 
 
 def table_path(data_dir: str, name: str) -> str:

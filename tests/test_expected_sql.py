@@ -2,7 +2,7 @@
 
 import pytest
 
-from headway.plans import costing, exports, ingest, frequency, quality, timetable, versions, zones
+from headway.plans import costing, exports, ingest, frequency, quality, service, timetable, versions, zones
 from headway.testing import compare, duckdb_connection
 
 CASES = {
@@ -65,6 +65,13 @@ CASES = {
     "version_hours_change": (versions.version_hours_change, versions.VERSION_HOURS_CHANGE_SQL),
     "feed_quality_report": (quality.feed_quality_report, quality.FEED_QUALITY_REPORT_SQL),
     "table_profile": (quality.table_profile, quality.TABLE_PROFILE_SQL),
+    "complete_trip_cost": (costing.complete_trip_cost, costing.COMPLETE_TRIP_COST_SQL),
+    "calendar_zone_cost": (costing.calendar_zone_cost, costing.CALENDAR_ZONE_COST_SQL),
+    "zone_hours_by_hour": (zones.zone_hours_by_hour, zones.ZONE_HOURS_BY_HOUR_SQL),
+    "route_zone_km": (zones.route_zone_km, zones.ROUTE_ZONE_KM_SQL),
+    "peak_vehicles": (service.peak_vehicles, service.PEAK_VEHICLES_SQL),
+    "stop_waiting_times": (service.stop_waiting_times, service.STOP_WAITING_TIMES_SQL),
+    "line_frequency_map": (service.line_frequency_map, service.LINE_FREQUENCY_MAP_SQL),
     "csv_export": (exports.csv_export, exports.CSV_EXPORT_SQL),
     "cost_report_export": (exports.cost_report_export, exports.COST_REPORT_EXPORT_SQL),
     "zone_register_ingest": (ingest.zone_register_ingest, ingest.ZONE_REGISTER_INGEST_SQL),
@@ -74,6 +81,8 @@ CASES = {
 ODD_CASES = ["trips_per_hour", "stop_frequency", "stop_route_frequency", "line_frequency",
              "busiest_service_visits", "zoned_stop_times", "zone_breaks", "segment_hours",
              "route_zone_hours", "trip_zone_hours", "daily_cost", "yearly_cost", "unmatched_stops",
+             "complete_trip_cost", "calendar_zone_cost", "zone_hours_by_hour", "route_zone_km", "peak_vehicles",
+             "stop_waiting_times", "line_frequency_map",
              "natural_left_join", "feed_quality_report", "latest_feed_versions", "register_zone_changes"]
 
 
