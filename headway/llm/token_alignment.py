@@ -16,7 +16,6 @@ import hashlib
 import json
 import os
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +28,8 @@ from headway.llm.tables import cut, prepare
 from headway.llm.text import text_blocks
 from headway.session import new_scratch_dir
 
-#: Bytes of text whose tokens are merged together, and token pairs of one group that are listed one by one.
-BLOCK_BYTES, LISTED_PAIRS = 1 << 23, 1 << 12
+#: Token pairs of one group that are listed one by one.
+LISTED_PAIRS = 1 << 12
 #: Most id pairs whose counts are sent to every executor; more are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
 
@@ -61,10 +60,9 @@ class TokenizerPair:
     def encode(self, texts: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """For each tokenizer, all ids and where each text's begin (with an end mark)."""
         a = [self._a.encode_to_numpy(" " + t, disallowed_special=()) for t in texts]
-        b = self._b.encode(texts, num_threads=1) if texts else []
-        return tuple((np.fromiter(flat, np.int64) if isinstance(flat, chain) else np.concatenate([*flat, []]).astype(np.int64),
-                      np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int64))
-                     for flat, lists in ((a, a), (chain.from_iterable(b), b)))
+        b = [np.array(ids, np.uint32) for i in range(0, len(texts), 64) for ids in self._b.encode(texts[i:i + 64], num_threads=1)]
+        return tuple((np.concatenate([np.empty(0, np.uint32), *lists]).astype(np.int64),
+                      np.cumsum([0, *map(len, lists)])) for lists in (a, b))
 
 
 @lru_cache(maxsize=2)
@@ -194,7 +192,9 @@ def aligned_texts(documents: DataFrame, byte_level_path: str, pieces_path: str,
 
     def run(batches):
         for batch in batches:
-            for first, last, _, _ in text_blocks(batch.column(1), BLOCK_BYTES):
+            # Texts of like length are merged together, so that few steps serve only the longest ones.
+            batch = batch.take(pc.sort_indices(pc.binary_length(batch.column(1))))
+            for first, last, _, _ in text_blocks(batch.column(1)):
                 part = batch.slice(first, last - first)
                 found = _align(part.column(1).fill_null("").to_pylist(), tokenizer_pair(byte_level_path, pieces_path))
                 yield pa.RecordBatch.from_arrays([part.column(0), *found.values()], ["doc_id", *found])
