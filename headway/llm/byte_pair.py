@@ -12,26 +12,25 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from headway.llm.tables import prepare
+from headway.llm.text import CodedPieces
 
 #: How a text falls into words before merging; the pattern belongs to the vocabulary.
 WORD_PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Blanks between which a space belongs to a longer run of white space.
 SPACE_INSIDE = regex.compile(r"\s (?=\s|$)")
-CACHED_WORDS = 500_000
-LONG_WORD = 200
 NEVER = 1 << 30
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in the vocabulary file."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in set(shown)]
@@ -44,7 +43,7 @@ class BytePairCodec:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        letters = _byte_letters()
+        letters = byte_letters()
         ids = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         size = max([*ids.values(), *self.special.values()]) + 1
@@ -53,25 +52,33 @@ class BytePairCodec:
             self.token_bytes[i] = bytes(letters[c] for c in token)
         for token, i in self.special.items():
             self.token_bytes[i] = token.encode()
+        self._tokens = pa.array(self.token_bytes, pa.large_binary())
         self.rank = np.full(size, -1, np.int64)
         self.left, self.right = np.arange(size), np.arange(size)
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        merges: list[tuple[int, int]] = []
         for rank, pair in enumerate(spec["model"]["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             left, right, whole = ids[a], ids[b], ids[a + b]
-            self.merges[left, right] = rank, whole
+            merges.append((left, right))
             self.rank[whole], self.left[whole], self.right[whole] = rank, left, right
-        keys = np.array([a * size + b for a, b in self.merges])
+        keys = np.array([a * size + b for a, b in merges])
         order = np.argsort(keys)
         self._keys, self._ranks = keys[order], order
         made = np.flatnonzero(self.rank >= 0)
         sound = np.ones(size, bool)
         sound[made] = self.compatible(self.left[made], self.right[made], self.rank[made])
         single = {self.token_bytes[i]: i for i in ids.values() if self.rank[i] < 0}
-        self._of_byte = [single[bytes([b])] for b in range(256)]
+        order = [*(single[bytes([b])] for b in range(256)), *made[np.argsort(self.rank[made])].tolist()]
+        self._merger = tiktoken.Encoding("merges", pat_str="(?s:.+)", special_tokens={},
+                                         mergeable_ranks={self.token_bytes[i]: n for n, i in enumerate(order)})
+        self._of_merger = np.array(order)
         self.whole_id = {self.token_bytes[i]: i for i in ids.values() if sound[i]}
-        self.longest = max(map(len, self.whole_id))
-        self._cache: dict[str, bytes] = {}
+        #: Length of the longest token that begins with four bytes, if there is one.
+        self.reach: dict[bytes, int] = {}
+        for token in self.whole_id:
+            if len(token) > 3:
+                self.reach[token[:4]] = max(len(token), self.reach.get(token[:4], 4))
+        self._cache = CodedPieces(96 << 20)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def compatible(self, a: np.ndarray, b: np.ndarray, until: np.ndarray | int = NEVER) -> np.ndarray:
@@ -101,75 +108,41 @@ class BytePairCodec:
         return apart
 
     def _longest_tokens(self, word: bytes) -> list[int]:
-        out, i, n, known = [], 0, len(word), self.whole_id
+        out, i, n, known, reach = [], 0, len(word), self.whole_id, self.reach
         while i < n:
-            j = min(n, i + self.longest)
+            j = min(n, i + reach.get(word[i:i + 4], 3))
             while (token := known.get(word[i:j])) is None:
                 j -= 1
             out.append(token)
             i = j
         return out
 
-    def merge(self, word: bytes) -> list[int]:
+    def merge(self, word: str) -> list[int]:
         """Merge neighbouring pairs in rank order until none is left."""
-        if len(word) > LONG_WORD:
-            return self._merge_long(word)
-        none = (NEVER, -1)
-        ids = [self._of_byte[b] for b in word]
-        best = [self.merges.get(pair, none) for pair in zip(ids, ids[1:])]
-        while best and (least := min(best)) is not none:
-            i = best.index(least)
-            ids[i:i + 2] = [least[1]]
-            del best[i]
-            if i < len(best):
-                best[i] = self.merges.get((ids[i], ids[i + 1]), none)
-            if i:
-                best[i - 1] = self.merges.get((ids[i - 1], ids[i]), none)
-        return ids
-
-    def _merge_long(self, word: bytes) -> list[int]:
-        """The same with a heap, so that time stays near the length of the word."""
-        ids = [self._of_byte[b] for b in word]
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        heap = [(m[0], i, ids[i], ids[i + 1]) for i in range(len(ids) - 1) if (m := self.merges.get((ids[i], ids[i + 1])))]
-        heapify(heap)
-        while heap:
-            _, i, a, b = heappop(heap)
-            j = after[i]
-            if ids[i] != a or j >= len(ids) or ids[j] != b:
-                continue
-            ids[i], ids[j] = self.merges[a, b][1], -1
-            after[i] = k = after[j]
-            if k < len(ids):
-                before[k] = i
-                if m := self.merges.get((ids[i], ids[k])):
-                    heappush(heap, (m[0], i, ids[i], ids[k]))
-            if (h := before[i]) >= 0 and (m := self.merges.get((ids[h], ids[i]))):
-                heappush(heap, (m[0], h, ids[h], ids[i]))
-        return [i for i in ids if i >= 0]
-
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of each word."""
-        cuts = [self._longest_tokens(w) for w in words]
+        return self._of_merger[self._merger.encode_ordinary(word)].tolist()
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word, as little-endian unsigned 32-bit integers."""
+        cuts = [self._longest_tokens(w.encode()) for w in words]
         flat = np.fromiter((i for c in cuts for i in c), np.int64)
         of = np.repeat(np.arange(len(cuts)), [len(c) for c in cuts])
         inner = np.flatnonzero(of[1:] == of[:-1])
         clash = inner[~self.compatible(flat[inner], flat[inner + 1])]
-        for i in np.unique(of[clash]):
-            cuts[i] = self.merge(words[i])
-        return cuts
+        bounds, data = np.cumsum([0, *(4 * len(c) for c in cuts)]).tolist(), flat.astype("<u4").tobytes()
+        coded = [data[a:b] for a, b in zip(bounds, bounds[1:])]
+        for i in np.unique(of[clash]).tolist():
+            coded[i] = np.array(self.merge(words[i]), "<u4").tobytes()
+        return coded
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encode pieces of text that are not in the cache yet."""
-        if len(self._cache) > CACHED_WORDS:
-            self._cache.clear()
+        """Encode pieces of text that are not known yet."""
+        self._cache.make_room()
         self._cache.update((t, i.to_bytes(4, "little")) for t, i in self.special.items())
         new = [p for p in pieces if p not in self._cache]
-        split = [WORD_PATTERN.findall(p) for p in new]
+        split = [[p] if p.isalpha() or p[1:].isalpha() and p[0] == " " else WORD_PATTERN.findall(p) for p in new]
         words = list({w for ws in split for w in ws})
-        known = {w: np.array(ids, "<u4").tobytes()
-                 for w, ids in zip(words, self.encode_words([w.encode() for w in words]), strict=True)}
-        self._cache.update((p, b"".join([known[w] for w in ws])) for p, ws in zip(new, split, strict=True))
+        known = dict(zip(words, self.encode_words(words), strict=True))
+        self._cache.learn(new, [known[ws[0]] if len(ws) == 1 else b"".join([known[w] for w in ws]) for ws in split])
 
     def _pieces(self, text: str) -> list[str]:
         """Pieces that encode one by one as they do together: cut in front of single spaces."""
@@ -188,10 +161,14 @@ class BytePairCodec:
         cache = self._cache
         return [b"".join([cache[p] for pieces in parts for p in pieces]) for parts in split]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids, special tokens included; broken characters become U+FFFD."""
-        table = self.token_bytes
-        return b"".join([table[i] for i in ids.tolist()]).decode("utf-8", "replace")
+    def decode(self, coded: list[bytes]) -> list[str]:
+        """The texts of ids, special tokens included; broken characters become U+FFFD."""
+        tokens = self._tokens.take(pa.array(np.frombuffer(b"".join(coded), "<u4")))
+        _, ends, data = tokens.buffers()
+        at = np.cumsum([0, *(len(ids) // 4 for ids in coded)])
+        bounds = np.frombuffer(ends, np.int64)[at].tolist() if len(tokens) else [0] * len(at)
+        data = data.to_pybytes() if data else b""
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -229,10 +206,10 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
             bpe = codec(vocabulary)
             for i in range(0, batch.num_rows, 256):
                 part = batch.slice(i, 256)
-                ids = [np.frombuffer(x or b"", "<u4") for x in part.column(1).to_pylist()]
+                ids = part.column(1).fill_null(b"").to_pylist()
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(x) for x in ids], pa.int64()), part.column(1),
-                     pa.array([bpe.decode(x) for x in ids], pa.string())], ["doc_id", "n_tokens", "ids", "text"])
+                    [part.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), part.column(1),
+                     pa.array(bpe.decode(ids), pa.string())], ["doc_id", "n_tokens", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, n_tokens long, ids binary, text string")
 

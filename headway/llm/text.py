@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -149,3 +150,23 @@ def binaries(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     values = np.ascontiguousarray(values)
     return pa.Array.from_buffers(pa.large_binary(), len(counts),
                                  [None, pa.py_buffer(bounds), pa.py_buffer(values)]).cast(pa.binary())
+
+
+class CodedPieces(dict):
+    """What pieces of text are encoded to, kept in memory up to ``limit`` bytes."""
+
+    def __init__(self, limit: int = 48 << 20):
+        super().__init__()
+        self._limit, self._bytes = limit, 0
+
+    def make_room(self) -> None:
+        """Drop the older half if the limit is reached."""
+        if self._bytes > self._limit:
+            for piece in list(islice(self, len(self) // 2)):
+                del self[piece]
+            self._bytes //= 2
+
+    def learn(self, pieces: list, codes: list[bytes]) -> None:
+        """Keep the codes of new pieces; an entry takes about 170 bytes besides its contents."""
+        self.update(zip(pieces, codes, strict=True))
+        self._bytes += 170 * len(pieces) + sum(map(len, pieces)) + sum(map(len, codes))

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headway.llm.byte_pair import WORD_PATTERN, _byte_letters
+from headway.llm.byte_pair import WORD_PATTERN, byte_letters
 from headway.llm.tables import cut, prepare
 from headway.llm.text import text_blocks
 from headway.session import new_scratch_dir
@@ -42,7 +42,7 @@ class TokenizerPair:
         import tiktoken
         with open(byte_level_path, encoding="utf-8") as f:
             model = json.load(f)["model"]
-        letters = _byte_letters()
+        letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items()}
         self._a = tiktoken.Encoding("pair", pat_str=WORD_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
         self._b = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
