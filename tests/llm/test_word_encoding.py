@@ -10,7 +10,7 @@ from headway.llm.encoding import encoder
 
 #: Made up for the test: letters, marks that combine with them, quotes, blanks and special tokens.
 PARTS = [*"abcSTJd'''’.,!?-1239 \n\t_*<|>~{", "'s", "'ll", "̌", "̸", "é", "É", "İ", "ß", "½", "中", " ", " ",
-         "\x01", "\x1c", "\x85", "<|endoftext|>", "😀"]
+         "\x01", "\x1c", "\x85", "<|endoftext|>", "😀", *map(chr, range(0xA1, 0x260, 7)), "ſ", "ǅ", "Σ", "ΑΣ"]
 
 
 def test_pieces_encode_like_whole_texts():
