@@ -92,13 +92,13 @@ def _child(one: np.ndarray, two: np.ndarray, lengths: np.ndarray, size: int, rng
     """Inject well-filled sequences of ``one`` into ``two`` and re-insert the displaced pieces."""
     _, room = _tidy(one, lengths, size)
     full = room <= np.quantile(room, 0.5)
-    moved = (full & (rng.random(len(room)) < 0.3))[one]
+    moved = (full & (rng.random(len(room)) < rng.uniform(0.2, 1)))[one]
     place, _ = _tidy(two, lengths, size)
     broken = np.zeros(place.max() + 1, bool)
     broken[place[moved]] = True
     # The emptiest sequences are dissolved as well, so that their pieces can fill gaps.
     _, room_two = _tidy(two, lengths, size)
-    broken |= room_two > np.quantile(room_two, 0.9)
+    broken |= room_two > np.quantile(room_two, rng.uniform(0.2, 0.95))
     loose = np.flatnonzero(broken[place] & ~moved)
     place[moved] = place.max() + 1 + one[moved]
     kept = np.ones(len(place), bool)
@@ -111,27 +111,34 @@ def _child(one: np.ndarray, two: np.ndarray, lengths: np.ndarray, size: int, rng
     return _tidy(out, lengths, size)[0]
 
 
+def _at_random(lengths: np.ndarray, size: int, rng) -> np.ndarray:
+    """A packing that takes the pieces in random order."""
+    place = np.zeros(len(lengths), np.int64)
+    best_fit(rng.permutation(len(lengths)), lengths, place, np.empty(0, np.int64), size)
+    return place
+
+
 def evolve(lengths: np.ndarray, size: int, elites: list[np.ndarray], seed: int) -> np.ndarray:
-    """The best packing after one epoch on an island that starts from ``elites``."""
+    """The best packing after one epoch on an island that starts from ``elites`` and packings in random order.
+
+    Every other child has a new random packing for a parent, which keeps the island from
+    agreeing too soon.  The epoch ends early once no packing can have fewer sequences.
+    """
     rng = np.random.default_rng(seed)
     least = -(-int(lengths.sum()) // size)
-    crowd = list(elites)
-    while len(crowd) < POPULATION:
-        # Descending order, loosened a little on all but the first.
-        noise = rng.random(len(lengths)) * (0.1 * size if crowd else 0)
-        place = np.zeros(len(lengths), np.int64)
-        best_fit(np.argsort(-(lengths + noise), kind="stable"), lengths, place, np.empty(0, np.int64), size)
-        crowd.append(place)
-    ranked = sorted(((_cost(_tidy(p, lengths, size)[1], size), i, _tidy(p, lengths, size)[0])
-                     for i, p in enumerate(crowd)), key=lambda x: x[:2])
+
+    def ranked(packings):
+        tidy = [_tidy(p, lengths, size) for p in packings]
+        return [p for p, _ in sorted(tidy, key=lambda x: _cost(x[1], size))][:POPULATION]
+
+    crowd = ranked([*elites, *(_at_random(lengths, size, rng) for _ in range(POPULATION - len(elites)))])
     for k in range(CHILDREN):
-        if int(ranked[0][2].max()) + 1 <= least:
+        if int(crowd[0].max()) + 1 <= least:
             break
-        i, j = rng.choice(len(ranked), 2, replace=False)
-        child = _child(ranked[i][2], ranked[j][2], lengths, size, rng)
-        ranked = sorted([*ranked, (_cost(_tidy(child, lengths, size)[1], size), len(crowd) + k, child)],
-                        key=lambda x: x[:2])[:POPULATION]
-    return ranked[0][2]
+        i, j = rng.choice(len(crowd), 2, replace=False)
+        other = _at_random(lengths, size, rng) if k % 2 else crowd[j]
+        crowd = ranked([*crowd, _child(crowd[i], other, lengths, size, rng)])
+    return crowd[0]
 
 
 def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:

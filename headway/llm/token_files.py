@@ -64,7 +64,10 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(serialise(batch.column(1)), pa.binary())], ["ids"])
 
-    chosen = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    # About four times as many ids as needed lie below the bar, so few texts are sorted, however many there are.
+    bar = min(1.0, 4 * TRAINING_DOCUMENTS / max(1, docs.count())) * (1 << 64) - (1 << 63)
+    place = F.xxhash64("doc_id")
+    chosen = docs.where(place.cast("double") <= bar).dropDuplicates(["doc_id"]).orderBy(place, "doc_id").limit(TRAINING_DOCUMENTS)
     content = _train([r.ids for r in chosen.mapInArrow(sample, "ids binary").collect()])
     digest = hashlib.sha256(content).hexdigest()
     spark = documents.sparkSession
@@ -94,13 +97,15 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
      .write.parquet(f"{path}/documents"))
 
 
-def read_token_files(spark, path: str) -> DataFrame:
-    """All documents of a folder: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``.
+def read_token_files(spark, path: str, doc_ids: list[int] | None = None) -> DataFrame:
+    """Documents of a folder: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``.
 
+    With ``doc_ids``, only those documents are unpacked, each from its place in the packed data.
     Raises an error where a row was packed with another dictionary.
     """
     rows = spark.read.parquet(f"{path}/documents")
     prepare(rows)
+    wanted = None if doc_ids is None else frozenset(doc_ids)
     stored = spark.read.parquet(f"{path}/dictionary").first()
     digest, content = stored.sha256, bytes(stored.content)
 
@@ -117,12 +122,15 @@ def read_token_files(spark, path: str) -> DataFrame:
                     raise ValueError("the token file was packed with another dictionary")
                 data, at = row["data"], row["offsets"]
                 counts = np.array(row["n_tokens"], np.int64)
+                starts = row["before"] + row["first_token"] + np.cumsum(counts) - counts
+                kept = [i for i, d in enumerate(row["doc_ids"]) if wanted is None or d in wanted]
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                    "start": row["before"] + row["first_token"] + np.cumsum(counts) - counts,
-                    "n_tokens": counts,
-                    "ids": pa.array([press.decompress(data[at[i]:at[i + 1]]) for i in range(len(counts))], pa.binary())})
+                    "doc_id": pa.array([row["doc_ids"][i] for i in kept], pa.int64()),
+                    "start": starts[kept], "n_tokens": counts[kept],
+                    "ids": pa.array([press.decompress(data[at[i]:at[i + 1]]) for i in kept], pa.binary())})
 
+    if wanted is not None:
+        rows = rows.where(F.arrays_overlap("doc_ids", F.array(*map(F.lit, sorted(wanted))).cast("array<long>")))
     return (rows.join(before, "shard").drop("row", "shard")
             .mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary"))
 
