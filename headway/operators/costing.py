@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.cost import day_type, days_per_year, segment_cost
-from headway.operators.rows import ROUTE_KEY, TRIP_KEY, sum_or_null, unique_routes, unique_trips
+from headway.operators.rows import TRIP_KEY, sum_or_null, trips_with_route
 
 # Grouping keys offered by the report and the segment columns they name.
 GROUP_KEYS = ("zone", "route", "day_type")
@@ -25,9 +25,8 @@ GROUP_KEYS = ("zone", "route", "day_type")
 def labelled_segments(segments: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Segments with their trip's service and route and the route's names;
     a missing trip or route gives nulls and never drops a segment."""
-    t = unique_trips(trips, "service_id", "route_id")
-    r = unique_routes(routes, "route_short_name", "route_long_name")
-    return segments.join(t, TRIP_KEY, "left").join(r, ROUTE_KEY, "left")
+    return segments.join(trips_with_route(trips, routes, ["service_id", "route_id"], ["route_short_name", "route_long_name"]),
+                         TRIP_KEY, "left")
 
 
 def cost_segments(segments: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:

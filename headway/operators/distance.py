@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.operators.rows import ROUTE_KEY, TRIP_KEY, VISIT_ORDER_COLUMNS, sum_or_null, trip_window, unique_routes, unique_trips
+from headway.operators.rows import TRIP_KEY, VISIT_ORDER_COLUMNS, sum_or_null, trip_window, trips_with_route
 from headway.operators.zones import with_breaks, zone_of_visits, zone_register
 
 EARTH_RADIUS_KM = 6371
@@ -61,6 +61,5 @@ def route_zone_km(stop_times: DataFrame, trips: DataFrame, routes: DataFrame, st
     visits = stop_times.select(*TRIP_KEY, *VISIT_ORDER_COLUMNS)
     per_trip = (driven_km(zone_of_visits(visits, zone_register(stop_zones)), stops)
                 .groupBy(*TRIP_KEY, "TariffZoneDisplayName").agg(sum_or_null("km").alias("km")))
-    return (per_trip.join(unique_trips(trips, "route_id"), TRIP_KEY, "left")
-            .join(unique_routes(routes, "route_long_name"), ROUTE_KEY, "left")
+    return (per_trip.join(trips_with_route(trips, routes, [], ["route_long_name"]), TRIP_KEY, "left")
             .groupBy("feed_id", "route_long_name", "TariffZoneDisplayName").agg(sum_or_null("km").alias("travel_km")))

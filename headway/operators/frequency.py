@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from headway.functions.clock import clock_hour, hour_label, window_label, wrapped_minute
 from headway.functions.cost import day_type
-from headway.operators.rows import ROUTE_KEY, TRIP_KEY, distinct_visits, unique_routes, unique_trips
+from headway.operators.rows import ROUTE_KEY, TRIP_KEY, distinct_visits, trips_with_route, unique_routes, unique_trips
 
 
 # --- windows ---------------------------------------------------------------
@@ -158,10 +158,8 @@ def stop_frequency(stop_times: DataFrame, trips: DataFrame, span_minutes: int =
 
 
 def _visits_with_short_names(stop_times, trips, routes, service_id):
-    visits = service_visits(stop_times, trips, service_id)
-    t = unique_trips(trips, "route_id")
-    r = unique_routes(routes, "route_short_name")
-    return visits.join(t, TRIP_KEY, "left").join(r, ROUTE_KEY, "left")
+    named = trips_with_route(trips.where(F.col("service_id") == service_id), routes, [], ["route_short_name"])
+    return distinct_visits(stop_times.join(named, TRIP_KEY))
 
 
 def stop_route_frequency(stop_times: DataFrame, trips: DataFrame, routes: DataFrame,

@@ -48,6 +48,16 @@ def unique_routes(routes: DataFrame, *columns: str) -> DataFrame:
     return routes.select(*ROUTE_KEY, *columns).dropDuplicates()
 
 
+def trips_with_route(trips: DataFrame, routes: DataFrame, trip_columns: list[str], route_columns: list[str]) -> DataFrame:
+    """One row per trip with columns of its own and of its route (null if there is none).
+
+    Joining these two first lets visits meet both in one join by trip, so visits
+    are never shuffled by route, where a few lines are very busy.
+    """
+    return (unique_trips(trips, *dict.fromkeys(["route_id", *trip_columns]))
+            .join(unique_routes(routes, *route_columns), ROUTE_KEY, "left").select(*TRIP_KEY, *trip_columns, *route_columns))
+
+
 def trip_window():
     """Visits of one trip in travel order."""
     return Window.partitionBy(*TRIP_KEY).orderBy(*visit_order())

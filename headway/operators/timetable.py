@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.clock import wrapped_hours
-from headway.operators.rows import ROUTE_KEY, TRIP_KEY, number_rows, unique_routes, unique_trips
+from headway.operators.rows import ROUTE_KEY, TRIP_KEY, number_rows, trips_with_route, unique_trips
 
 
 def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -31,10 +31,9 @@ def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
 def timetable(stop_times: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Every visit with its trip's route, service and direction and the
     route's short name; a visit without a known trip or route keeps nulls."""
-    t = unique_trips(trips, "route_id", "service_id", "direction_id")
-    r = unique_routes(routes, "route_short_name")
+    t = trips_with_route(trips, routes, ["route_id", "service_id", "direction_id"], ["route_short_name"])
     v = stop_times.select(*TRIP_KEY, "stop_sequence", "stop_id", "arrival_time", "departure_time")
-    return (v.join(t, TRIP_KEY, "left").join(r, ROUTE_KEY, "left")
+    return (v.join(t, TRIP_KEY, "left")
             .select("feed_id", "trip_id", "stop_sequence", "stop_id", "arrival_time",
                     "departure_time", "route_id", "service_id", "direction_id", "route_short_name"))
 

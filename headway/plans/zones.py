@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from headway.operators import costing as cs
 from headway.operators import distance
 from headway.operators import zones as zn
-from headway.operators.rows import ROUTE_KEY, TRIP_KEY, distinct_visits, unique_routes, unique_trips
+from headway.operators.rows import TRIP_KEY, distinct_visits, trips_with_route, unique_trips
 from headway.plans import sql_parts as q
 from headway.sources.tables import open_tables
 
@@ -98,9 +98,7 @@ def trip_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours per trip and zone, unrounded, with route long name and service."""
     t = open_tables(spark, data_dir)
     per_trip = zn.trip_zone_minutes(_segments(t))
-    trips = unique_trips(t.trips, "service_id", "route_id")
-    routes = unique_routes(t.routes, "route_long_name")
-    return (per_trip.join(trips, TRIP_KEY, "left").join(routes, ROUTE_KEY, "left")
+    return (per_trip.join(trips_with_route(t.trips, t.routes, ["service_id"], ["route_long_name"]), TRIP_KEY, "left")
             .select("feed_id", "route_long_name", "trip_id", "TariffZoneDisplayName",
                     (F.col("minutes") / 60.0).alias("travel_hours"), "service_id"))
 

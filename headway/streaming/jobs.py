@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import json
-import math
-import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from headway.functions.keys import normalised_agency
+from headway.operators.costing import labelled_segments
 from headway.operators.frequency import assign_window
-from headway.operators.rows import ROUTE_KEY, TRIP_KEY, unique_routes, unique_trips
-from headway.operators.zones import zone_of_visits, zone_register
+from headway.operators.rows import TRIP_KEY
+from headway.operators.zones import zone_segments
 from headway.session import ship_headway
 
 
@@ -48,139 +48,46 @@ def start_stop_frequency(visits: DataFrame, trips: DataFrame, out_dir: str, chec
 
 # --- route-zone hours ----------------------------------------------------------------
 
-VISIT_COLUMNS = ["arrival_time", "departure_time", "stop_id", "stop_sequence", "stop_headsign",
-                 "pickup_type", "drop_off_type", "shape_dist_traveled", "timepoint"]
-DELTA_SCHEMA = ("feed_id string, route_long_name string, TariffZoneDisplayName string, "
-                "d_minutes long, d_nulls long, d_segments long")
-TRIP_STATE_SCHEMA = "visits string, contribution string"
-CLOCK = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\Z"
-
-
-_CLOCK_RE = re.compile(CLOCK)
-STATE_COLUMNS = VISIT_COLUMNS + ["TariffZoneNumber", "TariffZoneDisplayName", "route_long_name"]
-
-
-def _clean(v):
-    """Missing values as ``None`` (pandas gives NaN), so rows compare equal."""
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _minute(text):
-    m = _CLOCK_RE.match(text) if isinstance(text, str) else None
-    return int(m.group(1)) * 60 + int(m.group(2)) if m else None
-
-
-def _nulls_first(v):
-    return (v is not None, v if v is not None else 0)
-
-
-def trip_zone_contribution(rows: list) -> dict:
-    """Per ``(route_long_name, zone)`` of one trip's distinct visits (tuples in
-    ``STATE_COLUMNS`` order): ``[minutes, null segments, segments]``, by the
-    same break rules as the batch job."""
-    seq, stop, arr = (STATE_COLUMNS.index(c) for c in ("stop_sequence", "stop_id", "arrival_time"))
-    zi, zn, rl = (STATE_COLUMNS.index(c) for c in ("TariffZoneNumber", "TariffZoneDisplayName", "route_long_name"))
-    v = sorted(rows, key=lambda r: (_nulls_first(r[seq]), _nulls_first(r[stop]), _nulls_first(r[arr])))
-    n = len(v)
-    breaks = []
-    for i, r in enumerate(v):
-        z = r[zi]
-        if z is None:
-            continue
-        prev = v[i - 1][zi] if i > 0 and v[i - 1][zi] is not None else z
-        nxt = v[i + 1][zi] if i < n - 1 and v[i + 1][zi] is not None else z
-        if i == 0 or i == n - 1 or z != prev or z != nxt:
-            breaks.append(r)
-    out = {}
-    for j, r in enumerate(breaks):
-        if j == len(breaks) - 1:
-            minutes = 0
-        else:
-            a, b = _minute(r[arr]), _minute(breaks[j + 1][arr])
-            minutes = None if a is None or b is None else b - a
-        key = json.dumps([r[rl], r[zn]])
-        acc = out.setdefault(key, [0, 0, 0])
-        if minutes is None:
-            acc[1] += 1
-        else:
-            acc[0] += minutes
-        acc[2] += 1
-    return out
-
-
-def _trip_state_update(key, batches, state):
-    feed_id = key[0]
-    rows = {}
-    if state.exists:
-        saved, old_contribution = state.get
-        for r in json.loads(saved):
-            rows.setdefault(tuple(r[:len(VISIT_COLUMNS)]), tuple(r))
-        old = json.loads(old_contribution)
-    else:
-        old = {}
-    for pdf in batches:
-        for rec in zip(*[pdf[c].tolist() for c in STATE_COLUMNS]):
-            r = tuple(_clean(x) for x in rec)
-            rows.setdefault(r[:len(VISIT_COLUMNS)], r)
-    current = trip_zone_contribution(list(rows.values()))
-    state.update((json.dumps(list(rows.values())), json.dumps(current)))
-    deltas = []
-    for k in set(old) | set(current):
-        o, c = old.get(k, [0, 0, 0]), current.get(k, [0, 0, 0])
-        d = [c[i] - o[i] for i in range(3)]
-        if any(d):
-            route, zname = json.loads(k)
-            deltas.append((feed_id, route, zname, *d))
-    if deltas:
-        names = ["feed_id", "route_long_name", "TariffZoneDisplayName", "d_minutes", "d_nulls", "d_segments"]
-        yield pd.DataFrame({n: list(v) for n, v in zip(names, zip(*deltas))})
-
-
-def zone_hour_deltas(visits: DataFrame, trips: DataFrame, routes: DataFrame,
-                     stop_zones: DataFrame) -> DataFrame:
-    """Changes to route-zone minutes as visits arrive.
-
-    Visits are zoned and labelled by stream-static joins, then grouped by trip
-    with per-trip state (the trip's distinct visits and its last
-    contribution).  A late visit recomputes its trip's breaks and segments,
-    and the difference to the trip's previous contribution is emitted, so
-    totals are restated rather than only added to.
+def _restated_trips(visits: DataFrame, trips: DataFrame, routes: DataFrame, stop_zones: DataFrame) -> DataFrame:
+    """Minutes and unknown segments per trip, route name and zone, by the operators of the batch job.
+
+    A trip that no longer charges any zone keeps one row without a zone, which replaces what it had.
     """
-    labels = (unique_trips(trips, "route_id")
-              .join(unique_routes(routes, "route_long_name"), ROUTE_KEY, "left")
-              .select(*TRIP_KEY, "route_long_name"))
-    zoned = zone_of_visits(visits.select(*TRIP_KEY, *VISIT_COLUMNS), zone_register(stop_zones))
-    labelled = zoned.join(labels, TRIP_KEY, "left").select(*TRIP_KEY, *STATE_COLUMNS)
-    return labelled.groupBy(*TRIP_KEY).applyInPandasWithState(
-        _trip_state_update, DELTA_SCHEMA, TRIP_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    totals = (labelled_segments(zone_segments(visits, stop_zones), trips, routes)
+              .groupBy(*TRIP_KEY, "route_long_name", "TariffZoneDisplayName")
+              .agg(F.sum("minutes").alias("minutes"), F.count_if(F.col("minutes").isNull()).alias("unknown")))
+    return visits.select(*TRIP_KEY).dropDuplicates().join(totals, TRIP_KEY, "left")
 
 
 def start_zone_hours(visits: DataFrame, trips: DataFrame, routes: DataFrame, stop_zones: DataFrame,
                      out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Append each batch's deltas under ``out_dir/batch_id=<n>`` (a replayed
-    batch overwrites its own folder)."""
-    ship_headway(visits.sparkSession)
+    """Keep route-zone hours current as visits arrive, in any order and over any number of batches.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-    return (zone_hour_deltas(visits, trips, routes, stop_zones).writeStream.outputMode("update")
-            .foreachBatch(write).option("checkpointLocation", checkpoint).start())
+    Each batch adds its visits to ``out_dir/visits``, reads back all visits of the
+    trips it touches, and writes what these trips now charge to ``out_dir/trips``.
+    A late visit can change its trip's breaks, so trips are restated, never added
+    to.  Both are written per batch, and a repeated batch replaces its own part.
+    """
+    schema = StructType([*visits.schema, StructField("batch_id", LongType())])
+    stored, restated = f"{out_dir.rstrip('/')}/visits", f"{out_dir.rstrip('/')}/trips"
+
+    def restate(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("feed_id").parquet(f"{stored}/batch_id={batch_id}")
+        known = batch.sparkSession.read.schema(schema).parquet(stored).where(F.col("batch_id") <= batch_id)
+        touched = known.where(F.col("batch_id") == batch_id).select(*TRIP_KEY).dropDuplicates()
+        whole = known.drop("batch_id").join(touched, TRIP_KEY, "left_semi")
+        _restated_trips(whole, trips, routes, stop_zones).write.mode("overwrite").parquet(f"{restated}/batch_id={batch_id}")
+
+    return visits.writeStream.foreachBatch(restate).option("checkpointLocation", checkpoint).start()
 
 
 def zone_hours_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current route-zone hours from the accumulated deltas."""
-    d = spark.read.parquet(out_dir)
-    totals = d.groupBy("feed_id", "route_long_name", "TariffZoneDisplayName").agg(
-        F.sum("d_minutes").alias("_m"), F.sum("d_nulls").alias("_nulls"), F.sum("d_segments").alias("_segs"))
-    return (totals.where(F.col("_segs") > 0)
-            .select("feed_id", "route_long_name", "TariffZoneDisplayName",
-                    F.when(F.col("_nulls") == 0, F.col("_m") / 60.0).alias("travel_hours")))
+    """Current route-zone hours, from what each trip charged when a batch last touched it."""
+    trips = spark.read.parquet(f"{out_dir.rstrip('/')}/trips")
+    latest = F.max("batch_id").over(Window.partitionBy(*TRIP_KEY))
+    return (trips.withColumn("_latest", latest).where("batch_id = _latest AND unknown IS NOT NULL")
+            .groupBy("feed_id", "route_long_name", "TariffZoneDisplayName")
+            .agg(F.when(F.sum("unknown") == 0, F.sum("minutes") / 60.0).alias("travel_hours")))
 
 
 # --- current feed versions -----------------------------------------------------------

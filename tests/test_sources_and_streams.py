@@ -75,10 +75,11 @@ def test_zone_hours_stream_matches_batch(spark, small_dir, tmp_path):
     src = str(tmp_path / "arriving")
     schema = _split_visits(spark, small_dir, src)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    q = jobs.start_zone_hours(jobs.table_stream(spark, f"{src}/part*", schema), t.trips, t.routes,
-                              t.stop_zones, out, ck)
-    q.processAllAvailable()
-    q.stop()
+    # The stream stops after two batches and goes on from its checkpoint.
+    for arrived in ("part[01]", "part*"):
+        q = jobs.start_zone_hours(jobs.table_stream(spark, f"{src}/{arrived}", schema), t.trips, t.routes, t.stop_zones, out, ck)
+        q.processAllAvailable()
+        q.stop()
     got = {(r.feed_id, r.route_long_name, r.TariffZoneDisplayName): r.travel_hours
            for r in jobs.zone_hours_table(spark, out).collect()}
     want = {(r.feed_id, r.route_long_name, r.TariffZoneDisplayName): r.travel_hours
@@ -88,6 +89,28 @@ def test_zone_hours_stream_matches_batch(spark, small_dir, tmp_path):
         assert (got[k] is None and v is None) or got[k] == pytest.approx(v)
 
 
+def test_late_visit_takes_back_what_a_trip_charged(spark, tmp_path):
+    """A lone zoned visit starts and ends its trip until visits around it arrive (made-up trip)."""
+    columns = "feed_id string, trip_id string, stop_sequence int, stop_id string, arrival_time string"
+    register = spark.createDataFrame(
+        [(101, "p", "n", "n", "BUSSTOP", 1, 1, 1, "A", "K", "K")],
+        "StopPointNumber long, StopPointId string, StopPointName string, StopPointDisplayName string, StopPointTypeCode string, "
+        "IsCurrent int, TariffZoneKey long, TariffZoneNumber int, TariffZoneDisplayName string, MunicipalityCode string, "
+        "MunicipalityDisplayName string")
+    trips = spark.createDataFrame([("f", "t", "1", "r")], "feed_id string, trip_id string, service_id string, route_id string")
+    routes = spark.createDataFrame([("f", "r", "1", "Long")],
+                                   "feed_id string, route_id string, route_short_name string, route_long_name string")
+    src, out, found = str(tmp_path / "in"), str(tmp_path / "out"), []
+    for i, arriving in enumerate([[(2, "101")], [(1, "X"), (3, "Y")]]):
+        rows = spark.createDataFrame([("f", "t", n, stop, f"08:0{n}:00") for n, stop in arriving], columns)
+        rows.coalesce(1).write.parquet(f"{src}/part{i}")
+        q = jobs.start_zone_hours(jobs.table_stream(spark, f"{src}/part*", rows.schema), trips, routes, register, out, str(tmp_path / "ck"))
+        q.processAllAvailable()
+        q.stop()
+        found.append([tuple(r) for r in jobs.zone_hours_table(spark, out).collect()])
+    assert found == [[("f", "Long", "A", 0.0)], []]
+
+
 def test_current_versions_stream(spark, small_dir, tmp_path):
     t = open_tables(spark, small_dir)
     src = str(tmp_path / "archives")
