@@ -11,7 +11,7 @@ from headway.operators import costing as cs
 from headway.operators import zones as zn
 from headway.plans.costing import DAILY_COST_SQL
 from headway.plans.frequency import stop_frequency, trips_per_hour
-from headway.plans.zones import unmatched_stops
+from headway.plans.zones import route_zone_hours, unmatched_stops
 from headway.plans.costing import cost_segments_of
 from headway.operators.rows import sum_or_null
 from headway.session import cut_lineage, new_scratch_dir
@@ -53,6 +53,50 @@ def cost_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, "row int, feed_id string, zone string, hours double, cost double")
 
 
+# --- jobs that write their result and return it as read back ------------------------
+# Without a path or folder, files go to the session's shared scratch storage.
+
+def _through_csv(spark: SparkSession, table: DataFrame, path: str | None, name: str) -> DataFrame:
+    return read_csv(spark, write_csv(table, path or new_scratch_dir(spark, name)), table.schema)
+
+
+def written_trips_per_hour(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Trips per route and hour of the busiest service, written as CSV."""
+    return _through_csv(spark, trips_per_hour(spark, data_dir), path, "trips-per-hour")
+
+
+def written_stop_frequency(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Hourly weekday arrivals per stop, written as CSV."""
+    return _through_csv(spark, stop_frequency(spark, data_dir), path, "stop-frequency")
+
+
+def written_unmatched_stops(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Visited stops without a zone key, written as CSV for the register's owners."""
+    return _through_csv(spark, unmatched_stops(spark, data_dir), path, "unmatched-stops")
+
+
+def written_route_zone_hours(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Hours per route and zone, written as parquet beside the CSV of visited stops without a zone key."""
+    out = (folder or new_scratch_dir(spark, "zone-costing")).rstrip("/")
+    export_unmatched_stops(spark, data_dir, f"{out}/unmatched_stops.csv")
+    route_zone_hours(spark, data_dir).write.mode("overwrite").parquet(f"{out}/route_zone_hours")
+    return spark.read.parquet(f"{out}/route_zone_hours")
+
+
+def _reported(spark: SparkSession, path: str) -> DataFrame:
+    return read_csv(spark, path, "feed_id string, zone string, hours double, cost double")
+
+
+def reported_daily_cost(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Weekday hours and cost per zone, written as a dated, numbered report."""
+    return _reported(spark, export_daily_cost(spark, data_dir, folder or new_scratch_dir(spark, "reports")))
+
+
+def reported_yearly_cost(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Yearly hours and cost per zone, written as a dated, numbered report."""
+    return _reported(spark, export_yearly_cost(spark, data_dir, folder or new_scratch_dir(spark, "reports")))
+
+
 # --- expected-result SQL (DuckDB), used by the tests -------------------------------
 
 CSV_EXPORT_SQL = """

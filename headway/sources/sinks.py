@@ -1,7 +1,7 @@
 """CSV outputs: plain result exports and numbered cost reports.
 
 Results are written by Spark's CSV writer in parallel (one part file per
-task) under the given folder name, with a header, nulls written as ``NA``
+task) under the given folder name, reports as one file, with a header, nulls written as ``NA``
 and fields holding commas, quotes or line breaks quoted with doubled quotes.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headway.operators.rows import number_rows
+from headway.session import new_scratch_dir
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -54,11 +55,26 @@ def report_name(period: str, stamp: datetime.date | str | None = None) -> str:
     return f"{period.capitalize()}_Costing-{stamp}.csv"
 
 
+def write_one_csv(df: DataFrame, path: str, order_by: list[str]) -> str:
+    """Write ``df`` in order as the single CSV file ``path``, for reports that people open; returns the path.
+
+    One task writes the rows as they come, to a folder of its own beside other
+    scratch files, from where the file is moved into place.
+    """
+    spark = df.sparkSession
+    folder = write_csv(df.coalesce(1).sortWithinPartitions(*order_by), new_scratch_dir(spark, "report"))
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    source, target = hadoop.Path(folder), hadoop.Path(path)
+    files = source.getFileSystem(conf)
+    part = next(f.getPath() for f in files.listStatus(source) if f.getPath().getName().startswith("part-"))
+    hadoop.FileUtil.copy(files, part, target.getFileSystem(conf), target, True, True, conf)
+    return path
+
+
 def write_cost_report(df: DataFrame, directory: str, period: str, order_by: list[str],
                       stamp: datetime.date | str | None = None) -> str:
-    """Write a cost table as ``<Period>_Costing-<date>.csv`` with a leading
+    """Write a cost table as the file ``<Period>_Costing-<date>.csv`` with a leading
     ``row`` number in ``order_by`` order; returns the report's path."""
     numbered = number_rows(df, [F.col(c).asc_nulls_first() for c in order_by], "row")
     path = f"{directory.rstrip('/')}/{report_name(period, stamp)}"
-    write_csv(numbered.select("row", *df.columns), path)
-    return path
+    return write_one_csv(numbered.select("row", *df.columns), path, ["row"])
