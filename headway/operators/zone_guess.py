@@ -1,12 +1,12 @@
 """Guess the tariff zone of a stop the register lacks from its nearest
 registered neighbour.
 
-The nearest labelled stop is found exactly without comparing all pairs: at
-each level, stops are bucketed into square cells of ``size`` degrees and a
-target is compared only with labels in its own and the eight surrounding
-cells.  The best candidate is final when it is no farther than the nearest
-edge of that 3x3 block, since every label outside the block is at least that
-far.  Unresolved targets move to a level with cells four times larger.
+The nearest labelled stop is found exactly without comparing all pairs.
+Positions are points on a unit sphere, so the poles and the 180th meridian are
+like any other place.  At each level space is cut into cubes, and a target is
+compared only with labels in its own cube and the 26 around it.  Every other
+label is at least one side away, so a candidate nearer than that is final.
+Unresolved targets move to a level with cubes four times larger.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from headway.session import cut_lineage
 
 EARTH_RADIUS_M = 6371008.8
-# Cell sizes in degrees.  The last level's 3x3 block spans the whole globe, so
-# a target still unresolved there (no label within about 2,000 km) is
-# compared with every label and the answer stays exact.
-LEVELS = (0.02, 0.08, 0.32, 1.28, 5.12, 20.48, 360.0)
+# Sides of the cubes in Earth radii, from about 2 km.  The last one's neighbourhood holds the
+# whole globe, so a target still unresolved there is compared with every label.
+SIDES = (0.0003, 0.0012, 0.005, 0.02, 0.08, 0.32, 4.0)
+CUBE = ["_cx", "_cy", "_cz"]
 
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -30,53 +30,47 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def _block_margin_m(lat: Column, lon: Column, size: float) -> Column:
-    """Lower bound on the distance from a point to anything outside the 3x3
-    block of cells around it."""
-    cy, cx = F.floor(lat / size), F.floor(lon / size)
-    lat_lo, lat_hi = (cy - 1) * size, (cy + 2) * size
-    lon_lo, lon_hi = (cx - 1) * size, (cx + 2) * size
-    to_parallel = F.least(lat - lat_lo, lat_hi - lat) * F.lit(3.141592653589793 / 180 * EARTH_RADIUS_M)
-    dl = F.least(lon - lon_lo, lon_hi - lon)
-    to_meridian = F.when(dl < 90, F.asin(F.sin(F.radians(dl)) * F.cos(F.radians(lat)))
-                         * F.lit(EARTH_RADIUS_M)).otherwise(F.lit(float("inf")))
-    return F.least(to_parallel, to_meridian)
-
-
-def _cells(df: DataFrame, size: float) -> DataFrame:
-    return df.withColumn("_cy", F.floor(F.col("lat") / size)).withColumn("_cx", F.floor(F.col("lon") / size))
+def _with_cube(df: DataFrame, side: float) -> DataFrame:
+    lat, lon = F.radians("lat"), F.radians("lon")
+    point = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    return df.withColumns({c: F.floor(x / side) for c, x in zip(CUBE, point)})
 
 
 def nearest_label(targets: DataFrame, labels: DataFrame, key: list[str]) -> DataFrame:
     """For each target ``(*key, lat, lon)``, the nearest label ``(lat, lon, zone)``:
-    ``(*key, predicted_zone, distance_m)``; distance ties go to the smaller zone."""
+    ``(*key, predicted_zone, distance_m)``; distance ties go to the smaller zone.
+    Without any label both are null."""
     labels = labels.select("lat", "lon", "zone").dropDuplicates()
     remaining = targets.select(*key, "lat", "lon")
-    found = []
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    for size in LEVELS:
-        lab = _cells(labels, size).withColumnRenamed("lat", "_llat").withColumnRenamed("lon", "_llon")
-        probe = (_cells(remaining, size)
-                 .withColumn("_dy", F.explode(offsets)).withColumn("_dx", F.explode(offsets))
-                 .withColumn("_cy", F.col("_cy") + F.col("_dy")).withColumn("_cx", F.col("_cx") + F.col("_dx"))
-                 .drop("_dy", "_dx"))
-        cand = (probe.join(lab, ["_cy", "_cx"])
-                .withColumn("_d", haversine_m(F.col("lat"), F.col("lon"), F.col("_llat"), F.col("_llon"))))
-        best = (cand.groupBy(*key, "lat", "lon")
-                .agg(F.min_by(F.struct("_d", "zone"), F.struct("_d", "zone")).alias("_best")))
-        final = size == LEVELS[-1]
-        sure = F.lit(True) if final else F.col("_best._d") <= _block_margin_m(F.col("lat"), F.col("lon"), size)
-        done = (best.where(sure)
-                .select(*key, F.col("_best.zone").alias("predicted_zone"),
-                        F.col("_best._d").alias("distance_m"))
+    found = None
+    around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    for side in SIDES:
+        near = _with_cube(labels, side).withColumnsRenamed({"lat": "_llat", "lon": "_llon"})
+        probe = _with_cube(remaining, side)
+        for c in CUBE:
+            probe = probe.withColumn("_step", F.explode(around)).withColumn(c, F.col(c) + F.col("_step")).drop("_step")
+        best = (probe.join(near, CUBE)
+                .withColumn("_d", haversine_m(F.col("lat"), F.col("lon"), F.col("_llat"), F.col("_llon")))
+                .groupBy(*key).agg(F.min(F.struct("_d", "zone")).alias("_best")))
+        # The straight way between two places is shorter than the one over the ground.
+        straight = 2 * F.sin(F.col("_best._d") / (2 * EARTH_RADIUS_M))
+        sure = F.lit(True) if side == SIDES[-1] else straight < side * (1 - 1e-9)
+        done = (best.where(sure).select(*key, F.col("_best.zone").alias("predicted_zone"), F.col("_best._d").alias("distance_m"))
                 .transform(cut_lineage))
-        found.append(done)
-        if final:
-            break
+        found = done if found is None else found.unionByName(done)
         remaining = remaining.join(done.select(*key), key, "left_anti").transform(cut_lineage)
         if remaining.isEmpty():
             break
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+    return targets.select(*key).join(found, key, "left")
+
+
+def held_out_share(labels: DataFrame, key: list[str]) -> DataFrame:
+    """How far guesses can be trusted: every fifth label is hidden and guessed from the others.
+
+    One row with the number of hidden ``labels`` and the ``share`` guessed right.  Labels at
+    one stop are hidden together.
+    """
+    hidden = F.pmod(F.xxhash64(key[-1]), F.lit(5)) == 0
+    guessed = nearest_label(labels.where(hidden), labels.where(~hidden), key)
+    return (labels.where(hidden).join(guessed, key)
+            .agg(F.count("*").alias("labels"), F.avg(F.col("predicted_zone").eqNullSafe(F.col("zone")).cast("int")).alias("share")))

@@ -1,6 +1,8 @@
 """Graph jobs and models against brute-force versions on small made-up feeds."""
 
 import heapq
+import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -106,6 +108,27 @@ def test_nearest_label_is_exact_and_accurate(spark):
         assert got[k][0] == zone and got[k][1] == pytest.approx(dist)
 
 
+def test_zone_guess_near_the_date_line_poles_and_without_labels(spark):
+    rng = random.Random(2)
+    places = [(rng.uniform(-20, 20), rng.choice([179.99, -179.99]) + rng.uniform(-0.01, 0.01)) for _ in range(60)]
+    places += [(89.9 + rng.uniform(0, 0.09), rng.uniform(-180, 180)) for _ in range(40)] + [(0.5, 0.5), (-60.0, 100.0)]
+    labels = [(*p, k) for k, p in enumerate(places[::2])]
+    targets = [(str(k), *p) for k, p in enumerate(places[1::2])]
+    wanted = spark.createDataFrame(targets, "stop_id string, lat double, lon double")
+    known = spark.createDataFrame(labels, "lat double, lon double, zone int")
+
+    def metres(p, q):
+        x, y = ([math.cos(math.radians(a)) * math.cos(math.radians(b)), math.cos(math.radians(a)) * math.sin(math.radians(b)),
+                 math.sin(math.radians(a))] for a, b in (p, q))
+        return 2 * 6371008.8 * math.asin(min(1, math.dist(x, y) / 2))
+
+    got = {r.stop_id: (r.predicted_zone, r.distance_m) for r in nearest_label(wanted, known, ["stop_id"]).collect()}
+    for stop, *at in targets:
+        distance, zone = min((metres(at, (a, b)), z) for a, b, z in labels)
+        assert got[stop] == (zone, pytest.approx(distance, abs=0.01))
+    assert {tuple(r)[1:] for r in nearest_label(wanted, known.limit(0), ["stop_id"]).collect()} == {(None, None)}
+
+
 def test_zone_guess_held_out_accuracy(spark):
     """Hide a share of labelled stops and predict their zones from the rest;
     the nearest-stop rule must beat always guessing the commonest zone."""
