@@ -1,12 +1,14 @@
-"""The published timetable: one partition per operator holding its current feed.
-
-Merging a batch of received archives replaces an operator's partition only
-when the batch brings a newer feed version than the one published (or a later
-delivery of the same version); an older archive arriving late is ignored.
-Partitions are replaced with dynamic partition overwrite, so other operators'
-rows are never rewritten.  The manifest (one row per operator) is appended as
-a new version after the rows, so a merge interrupted between the two is simply
-redone.
+"""The published timetable: the current feed of every operator.
+
+Merging a batch of received archives replaces an operator's feed only when the
+batch brings a newer feed version than the one published (or a later delivery
+of the same version); an older archive arriving late is ignored.
+
+Each feed has a folder of its own, and the manifest (one row per operator) says
+which ones are current.  A merge writes the new feeds first and then appends a
+new version of the manifest.  If it stops in between, readers still see the
+feeds that were current before, and repeating the merge completes it.  Folders
+of replaced feeds are no longer read and can be removed by a storage rule.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.errors import AnalysisException
 from headway.functions.keys import normalised_agency
 from headway.session import cut_lineage
 
+PUBLISHED_SCHEMA = ("agency_code string, feed_id string, trip_id string, arrival_time string, departure_time string, "
+                    "stop_id string, stop_sequence int")
 PUBLISHED_COLUMNS = ["feed_id", "trip_id", "arrival_time", "departure_time", "stop_id", "stop_sequence"]
 MANIFEST_SCHEMA = "agency_code string, feed_id string, feed_version string, received_at timestamp"
 
@@ -46,7 +50,7 @@ def read_manifest(spark: SparkSession, published_dir: str) -> DataFrame:
 def merge_archives(spark: SparkSession, published_dir: str, archives: DataFrame,
                    stop_times: DataFrame) -> DataFrame:
     """Merge a batch of archives into the published timetable; returns the
-    operators whose partition was replaced."""
+    operators whose feed was replaced."""
     incoming = archives.select(normalised_agency("agency_code").alias("agency_code"), "feed_id",
                                "feed_version", "received_at")
     published = read_manifest(spark, published_dir)
@@ -60,7 +64,7 @@ def merge_archives(spark: SparkSession, published_dir: str, archives: DataFrame,
     rows = (stop_times.join(changed.select("feed_id", "agency_code"), "feed_id", "inner")
             .dropDuplicates().select("agency_code", *PUBLISHED_COLUMNS))
     (rows.hint("rebalance", "agency_code").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("agency_code")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("agency_code", "feed_id")
      .parquet(_rows_dir(published_dir)))
     manifest = best.select("agency_code", "feed_id", "feed_version", "received_at",
                            F.lit(time.time_ns()).alias("version"))
@@ -69,11 +73,7 @@ def merge_archives(spark: SparkSession, published_dir: str, archives: DataFrame,
 
 
 def read_published(spark: SparkSession, published_dir: str) -> DataFrame:
-    """Visits of the feeds in the manifest.
-
-    A newer feed without visits leaves its operator's files untouched, so rows
-    of feeds that the manifest no longer names are left out here.
-    """
+    """Visits of the feeds in the manifest; other feeds' folders are not read."""
     current = read_manifest(spark, published_dir).select("agency_code", "feed_id")
-    return (spark.read.parquet(_rows_dir(published_dir)).join(current, ["agency_code", "feed_id"], "left_semi")
-            .select("agency_code", *PUBLISHED_COLUMNS))
+    return (spark.read.schema(PUBLISHED_SCHEMA).parquet(_rows_dir(published_dir))
+            .join(current, ["agency_code", "feed_id"], "left_semi").select("agency_code", *PUBLISHED_COLUMNS))
