@@ -19,31 +19,59 @@ from headway.operators.zones import zone_segments
 from headway.session import ship_headway
 
 
-def table_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A folder (or glob) of parquet files read as a stream, a few files per batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+def table_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1,
+                 batch_size: int | None = None) -> DataFrame:
+    """A folder (or glob) of parquet files read as a stream, a few files per batch.
 
+    With ``batch_size`` a batch takes files of up to that many bytes instead,
+    so that a table of many small files needs few batches.
+    """
+    limit = ("maxBytesPerTrigger", batch_size) if batch_size else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
 
-# --- stop frequency ------------------------------------------------------------------
 
-def stop_frequency_counts(visits: DataFrame, trips: DataFrame, span_minutes: int = 60,
-                          service_id: str = "1") -> DataFrame:
-    """Streaming counts per stop and window; exact repeats count once even
-    when they arrive in different batches (the de-duplication is stateful)."""
-    t = trips.where(F.col("service_id") == service_id).select(*TRIP_KEY).dropDuplicates()
-    kept = visits.join(t, TRIP_KEY, "left_semi").dropDuplicates()
-    return (assign_window(kept, span_minutes)
-            .groupBy("feed_id", "stop_id", "window_id").agg(F.count(F.lit(1)).alias("n")))
+def _visits_of_touched_trips(batch: DataFrame, batch_id: int, stored: str) -> DataFrame:
+    """Keep a batch's visits in the folder ``stored``; return them with all earlier visits of the same trips.
 
+    ``batch_id`` tells when a visit arrived.  A repeated batch replaces its own part.
+    """
+    schema = StructType([*batch.schema, StructField("batch_id", LongType())])
+    batch.write.mode("overwrite").parquet(f"{stored}/batch_id={batch_id}")
+    known = batch.sparkSession.read.schema(schema).parquet(stored)
+    arrived = known.where(F.col("batch_id") == batch_id)
+    # Visits arrive feed by feed, so the range of feeds lets the scan skip most earlier visits.
+    first, last = arrived.agg(F.min("feed_id"), F.max("feed_id")).first()
+    earlier = known.where((F.col("batch_id") < batch_id) & F.col("feed_id").between(first, last))
+    if earlier.isEmpty():
+        return arrived
+    return arrived.unionByName(earlier.join(arrived.select(*TRIP_KEY).dropDuplicates(), TRIP_KEY, "left_semi"))
+
+
+# --- stop frequency ------------------------------------------------------------------
 
 def start_stop_frequency(visits: DataFrame, trips: DataFrame, out_dir: str, checkpoint: str,
                          span_minutes: int = 60, service_id: str = "1") -> StreamingQuery:
-    """Keep ``out_dir`` holding the current counts (rewritten each batch)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
-    return (stop_frequency_counts(visits, trips, span_minutes, service_id).writeStream
-            .outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint).start())
+    """Keep ``out_dir`` holding the current counts per stop and window (rewritten each batch).
+
+    Exact repeats count once even when they arrive in different batches: a batch
+    adds only visits that no earlier one brought.  The visits and what each batch
+    added are kept beside the stream's progress in ``checkpoint``.
+    """
+    stored, added = f"{checkpoint.rstrip('/')}/visits", f"{checkpoint.rstrip('/')}/counts"
+    columns = visits.columns
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        known = _visits_of_touched_trips(batch, batch_id, stored)
+        t = trips.where(F.col("service_id") == service_id).select(*TRIP_KEY)
+        new = (known.join(t, TRIP_KEY, "left_semi").repartition(*TRIP_KEY)
+               .groupBy(*columns).agg(F.min("batch_id").alias("_first")).where(F.col("_first") == batch_id))
+        (assign_window(new, span_minutes).groupBy("feed_id", "stop_id", "window_id").agg(F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").parquet(f"{added}/batch_id={batch_id}"))
+        (batch.sparkSession.read.parquet(added).where(F.col("batch_id") <= batch_id)
+         .groupBy("feed_id", "stop_id", "window_id").agg(F.sum("n").alias("n"))
+         .write.mode("overwrite").parquet(out_dir))
+
+    return visits.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).start()
 
 
 # --- route-zone hours ----------------------------------------------------------------

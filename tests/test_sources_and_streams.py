@@ -70,6 +70,32 @@ def test_stop_frequency_stream_with_restart(spark, small_dir, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_small_files_share_a_batch(spark, small_dir, tmp_path):
+    t = open_tables(spark, small_dir)
+    src, ck = str(tmp_path / "arriving"), tmp_path / "ck"
+    schema = _split_visits(spark, small_dir, src)
+    visits = jobs.table_stream(spark, f"{src}/part*", schema, batch_size=256 << 20)
+    q = jobs.start_stop_frequency(visits, t.trips, str(tmp_path / "out"), str(ck))
+    q.processAllAvailable()
+    q.stop()
+    assert [f.name for f in (ck / "commits").iterdir() if f.name.isdigit()] == ["0"]
+
+
+def test_visit_repeated_in_a_later_batch_counts_once(spark, tmp_path):
+    """The same made-up visits arrive twice, the second time with a new one whose clock is missing."""
+    trips = spark.createDataFrame([("f", "t", "1")], "feed_id string, trip_id string, service_id string")
+    columns = "feed_id string, trip_id string, stop_sequence int, stop_id string, arrival_time string"
+    first = [("f", "t", 1, "a", "08:01:00"), ("f", "t", 2, "b", None)]
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for i, rows in enumerate([first, [*first, ("f", "t", 3, "b", None)]]):
+        arriving = spark.createDataFrame(rows, columns)
+        arriving.coalesce(1).write.parquet(f"{src}/part{i}")
+        q = jobs.start_stop_frequency(jobs.table_stream(spark, f"{src}/part*", arriving.schema), trips, out, str(tmp_path / "ck"))
+        q.processAllAvailable()
+        q.stop()
+    assert {tuple(r) for r in spark.read.parquet(out).collect()} == {("f", "a", 9, 1), ("f", "b", None, 2)}
+
+
 def test_zone_hours_stream_matches_batch(spark, small_dir, tmp_path):
     t = open_tables(spark, small_dir)
     src = str(tmp_path / "arriving")
