@@ -96,14 +96,10 @@ def start_zone_hours(visits: DataFrame, trips: DataFrame, routes: DataFrame, sto
     A late visit can change its trip's breaks, so trips are restated, never added
     to.  Both are written per batch, and a repeated batch replaces its own part.
     """
-    schema = StructType([*visits.schema, StructField("batch_id", LongType())])
     stored, restated = f"{out_dir.rstrip('/')}/visits", f"{out_dir.rstrip('/')}/trips"
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("feed_id").parquet(f"{stored}/batch_id={batch_id}")
-        known = batch.sparkSession.read.schema(schema).parquet(stored).where(F.col("batch_id") <= batch_id)
-        touched = known.where(F.col("batch_id") == batch_id).select(*TRIP_KEY).dropDuplicates()
-        whole = known.drop("batch_id").join(touched, TRIP_KEY, "left_semi")
+        whole = _visits_of_touched_trips(batch, batch_id, stored).drop("batch_id")
         _restated_trips(whole, trips, routes, stop_zones).write.mode("overwrite").parquet(f"{restated}/batch_id={batch_id}")
 
     return visits.writeStream.foreachBatch(restate).option("checkpointLocation", checkpoint).start()
