@@ -3,7 +3,9 @@
 import io
 import zipfile
 
-from headway.sources.feed_files import read_feed_csv, read_feed_zips, read_zip_member_text
+import pyarrow as pa
+
+from headway.sources.feed_files import _opened, _stored_files, read_feed_csv, read_feed_zips, read_zip_member_text
 from headway.sources.workbook import read_zone_workbooks
 
 
@@ -78,3 +80,12 @@ def test_workbook_first_sheet_only(spark, tmp_path):
     assert [(r.StopPointNumber, r.StopPointTypeCode, r.IsCurrent, r.TariffZoneKey, r.TariffZoneNumber,
              r.TariffZoneDisplayName) for r in rows] == [
         (101, "PLATFORM", 0, 80017, None, None), (9000001, "BUSSTOP", 1, None, 1, "Zone 1")]
+
+
+def test_files_on_a_mounted_disk_are_not_loaded_whole(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b"made up")
+    stored = _stored_files(spark, f"{tmp_path}/*.txt").toArrow()
+    assert stored.column("content").to_pylist() == [None]
+    loaded = stored.set_column(1, "content", pa.array([b"made up"]))
+    for batches in (stored.to_batches(), loaded.to_batches()):
+        assert [file.read() for _, file in _opened(batches)] == [b"made up"]
