@@ -38,6 +38,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     is the component minimum; pointer jumping keeps the number of rounds
     near the logarithm of the component diameter.
     """
+    links = links.transform(cut_lineage)  # every round reads them
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).transform(cut_lineage)
     while True:  # labels only decrease, so this ends
         from_neighbours = (links.join(labels.withColumnRenamed("node", "src"), "src")

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from headway.operators import clock_model as cm
 from headway.operators import network as nw
@@ -225,3 +226,19 @@ def test_earliest_arrival_on_tables_matches_brute_force(spark, small_dir):
                     heapq.heappush(heap, (m, rides + 1, s))
     want = {s: v for s, v in best.items() if v[1] > 0}
     assert got == want
+
+
+def test_components_find_links_once(spark):
+    """Finding the links takes a pass over all visits, which rounds must not repeat."""
+    found = spark.sparkContext.accumulator(0)
+
+    def seen(stop):
+        found.add(1)
+        return stop
+
+    chain = [(f"{i:02}", f"{i + 1:02}") for i in range(20)]
+    links = spark.createDataFrame(chain + [(b, a) for a, b in chain], "src string, dst string")
+    links = links.withColumn("dst", F.udf(seen)("dst"))
+    nodes = spark.createDataFrame([(f"{i:02}",) for i in range(21)], "node string")
+    assert {r.label for r in nw.connected_components(nodes, links).collect()} == {"00"}
+    assert found.value <= 2 * 40
