@@ -201,23 +201,26 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _joining(percent: int):
-    """Links that join all members of a cell which overlap enough across components, one fewer than they are at most."""
+    """Links between the components of a cell whose members overlap enough, one fewer than there are components at most."""
     def run(table: pa.Table) -> pa.Table:
-        ids = table["doc_id"].to_numpy()
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
         sizes, common = np.array([len(s) for s in sets]), _common(sets)
         near = (100 * common >= percent * (sizes[:, None] + sizes - common)) & _apart(table)
-        left, right, unseen = [], [], np.ones(len(ids), bool)
-        for root in range(len(ids)):
+        names, of = np.unique(table["component"].to_numpy(), return_inverse=True)
+        met = np.zeros((len(names), len(names)), bool)
+        one, two = np.nonzero(near)
+        met[of[one], of[two]] = True
+        left, right, unseen = [], [], np.ones(len(names), bool)
+        for root in range(len(names)):
             reached = [root] if unseen[root] else []
             unseen[root] = False
             while reached:
                 i = reached.pop()
-                new = np.flatnonzero(near[i] & unseen)
+                new = np.flatnonzero(met[i] & unseen)
                 unseen[new] = False
                 reached.extend(new)
-                left.append(np.full(len(new), ids[i]))
-                right.append(ids[new])
+                left.append(np.full(len(new), names[i]))
+                right.append(names[new])
         a, b = (np.concatenate([np.empty(0, np.int64), *x]) for x in (left, right))
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
     return run
@@ -225,7 +228,7 @@ def _joining(percent: int):
 
 def _crowded_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, words: int, percent: int,
                    least_share: float) -> DataFrame:
-    """Links between different ``groups`` within regions too crowded to have been compared pair by pair."""
+    """Links between the labels of different ``groups`` within regions too crowded to have been compared pair by pair."""
     regions = [F.concat(F.lit(bytes([i])), F.substring("signature", 2 * o + 1, 2 * LEAST_DEPTH))
                for i, o in enumerate(ORDERS)]
     places = classes.select(F.col("first_id").alias("doc_id"), "signature", F.explode(F.array(*regions)).alias("region"))
@@ -284,13 +287,17 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     between = (pairs.join(left, "a", "left").join(right, "b", "left")
                .where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
                .join(likely, ["a", "b"], "left_anti"))
-    more = cut(_confirmed(between, sets, percent)
-               .union(_crowded_links(docs, classes, groups, words, percent, least)))
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    # Groups are linked once each, however many of their documents are alike.
+    joined = (_confirmed(between, sets, percent).join(left, "a", "left").join(right, "b", "left")
+              .select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")))
+    more = cut(joined.union(_crowded_links(docs, classes, groups, words, percent, least)).dropDuplicates())
 
     named = (classes.join(groups, classes.first_id == groups.node, "left")
              .select("key1", "key2", F.coalesce("label", "first_id").alias("component")))
+    if not more.isEmpty():
+        merged = components(more)
+        named = (named.join(merged, named.component == merged.node, "left")
+                 .select("key1", "key2", F.coalesce("label", "component").alias("component")))
     return (sketches.drop("signature").join(named, ["key1", "key2"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id"))

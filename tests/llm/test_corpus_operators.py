@@ -5,11 +5,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from headway.llm.byte_pair import BytePairCodec, decode_ids, encode_texts
 from headway.llm.embedding_neighbours import near_duplicate_vectors
-from headway.llm.near_duplicates import near_duplicates
+from headway.llm.near_duplicates import _joining, near_duplicates
 from headway.llm.packing import pack_documents
 from headway.llm.preference_format import format_preferences
 from headway.llm.quality_classifier import score_quality
@@ -59,6 +60,12 @@ def test_near_duplicates_match_all_pairs(documents):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_two_groups_of_copies_in_one_cell_get_one_link():
+    shingles = np.arange(100, dtype=np.uint64).tobytes()
+    cell = pa.table({"doc_id": range(40), "component": [i % 2 for i in range(40)], "shingles": [shingles] * 40})
+    assert _joining(80)(cell).to_pylist() == [{"a": 0, "b": 1}]
+
+
 def test_near_duplicates_join_all_edits_of_one_original(spark):
     # Made-up words: every copy replaces other places, so copies are like the original but not like each other.
     rng = random.Random(11)
