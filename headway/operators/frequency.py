@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from headway.functions.clock import clock_hour, hour_label, window_label, wrapped_minute
 from headway.functions.cost import day_type
-from headway.operators.rows import ROUTE_KEY, TRIP_KEY, distinct_visits, trips_with_route, unique_routes, unique_trips
+from headway.operators.rows import ROUTE_KEY, TRIP_KEY, distinct_visits, join_trips, trips_with_route, unique_routes, unique_trips
 
 
 # --- windows ---------------------------------------------------------------
@@ -73,7 +73,7 @@ def busiest_service_trips(trips: DataFrame, *columns: str) -> DataFrame:
 def for_busiest_service(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """Visits of trips that run in their feed's busiest service, with the service id."""
     t = busiest_service_trips(trips).select(*TRIP_KEY, "service_id")
-    return stop_times.join(t, TRIP_KEY, "inner").select(*stop_times.columns, "service_id")
+    return join_trips(stop_times, t).select(*stop_times.columns, "service_id")
 
 
 # --- trip starts ---------------------------------------------------------------
@@ -143,7 +143,7 @@ def for_route_name(stop_times: DataFrame, trips: DataFrame, routes: DataFrame,
 def service_visits(stop_times: DataFrame, trips: DataFrame, service_id: str = "1") -> DataFrame:
     """Distinct visits of trips in one service."""
     t = trips.where(F.col("service_id") == service_id).select(*TRIP_KEY)
-    return distinct_visits(stop_times.join(t, TRIP_KEY, "left_semi"))
+    return distinct_visits(join_trips(stop_times, t, "left_semi"))
 
 
 def stop_frequency(stop_times: DataFrame, trips: DataFrame, span_minutes: int = 60,
@@ -159,7 +159,7 @@ def stop_frequency(stop_times: DataFrame, trips: DataFrame, span_minutes: int =
 
 def _visits_with_short_names(stop_times, trips, routes, service_id):
     named = trips_with_route(trips.where(F.col("service_id") == service_id), routes, [], ["route_short_name"])
-    return distinct_visits(stop_times.join(named, TRIP_KEY))
+    return distinct_visits(join_trips(stop_times, named))
 
 
 def stop_route_frequency(stop_times: DataFrame, trips: DataFrame, routes: DataFrame,
