@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from headway.operators import costing as cs
 from headway.operators import distance
 from headway.operators import zones as zn
-from headway.operators.rows import TRIP_KEY, distinct_visits, trips_with_route, unique_trips
+from headway.operators.rows import TRIP_KEY, distinct_visits, join_trips, trips_with_route, unique_trips
 from headway.plans import sql_parts as q
 from headway.sources.tables import open_tables
 
@@ -23,7 +23,7 @@ def zoned_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     trips = unique_trips(t.trips, "route_id", "service_id", "direction_id")
     visits = t.stop_times.select(*TRIP_KEY, "stop_sequence", "stop_id", "arrival_time")
-    return (zn.zone_of_visits(visits.join(trips, TRIP_KEY, "left"), zn.zone_register(t.stop_zones))
+    return (zn.zone_of_visits(join_trips(visits, trips, "left"), zn.zone_register(t.stop_zones))
             .select("feed_id", "trip_id", "stop_sequence", "stop_id", "arrival_time", "route_id",
                     "service_id", "direction_id", *zn.ZONE_COLUMNS))
 
