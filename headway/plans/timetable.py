@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headway.functions import clock, keys
 from headway.operators import timetable as tt
-from headway.operators.rows import TRIP_KEY, unique_trips
+from headway.operators.rows import TRIP_KEY, join_trips, unique_trips
 from headway.plans import sql_parts as q
 from headway.sources.tables import open_tables
 
@@ -123,8 +123,7 @@ def stop_shape_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's ``stop-shape`` key, with ``NA`` for a missing shape."""
     t = open_tables(spark, data_dir)
     shapes = unique_trips(t.trips, "shape_id")
-    return (t.stop_times.select(*TRIP_KEY, "stop_sequence", "stop_id")
-            .join(shapes, TRIP_KEY, "left")
+    return (join_trips(t.stop_times.select(*TRIP_KEY, "stop_sequence", "stop_id"), shapes, "left")
             .select("feed_id", "trip_id", "stop_sequence",
                     keys.stop_shape_key("stop_id", "shape_id").alias("key")))
 

@@ -2,13 +2,13 @@
 
 import pytest
 
-from headway.plans import frequency, zones
+from headway.plans import frequency, timetable, zones
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [frequency.busiest_service_visits, zones.zoned_stop_times])
+@pytest.mark.parametrize("job", [frequency.busiest_service_visits, zones.zoned_stop_times, timetable.stop_shape_key])
 def test_visits_meet_their_trips_without_a_sort(spark, small_dir, job):
     assert "ShuffledHashJoin" in plan(job(spark, small_dir))
