@@ -2,7 +2,7 @@
 
 import pytest
 
-from headway.plans import frequency, timetable, zones
+from headway.plans import approx, frequency, timetable, zones
 
 
 def plan(df) -> str:
@@ -12,3 +12,7 @@ def plan(df) -> str:
 @pytest.mark.parametrize("job", [frequency.busiest_service_visits, zones.zoned_stop_times, timetable.stop_shape_key])
 def test_visits_meet_their_trips_without_a_sort(spark, small_dir, job):
     assert "ShuffledHashJoin" in plan(job(spark, small_dir))
+
+
+def test_sampled_hours_read_visits_once(spark, small_dir):
+    assert not [f for f in approx.sampled_zone_hours(spark, small_dir).inputFiles() if "stop_times" in f]
