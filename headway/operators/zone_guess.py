@@ -36,6 +36,16 @@ def _with_cube(df: DataFrame, side: float) -> DataFrame:
     return df.withColumns({c: F.floor(x / side) for c, x in zip(CUBE, point)})
 
 
+def _nearest(pairs: DataFrame, key: list[str]) -> DataFrame:
+    """The least distance ``_d`` of each target with its zone, the smaller one in a tie.
+
+    The pairs are many: a minimum of plain numbers is kept in a hash table, one
+    of structs needs its rows sorted.
+    """
+    return (pairs.groupBy(*key, "zone").agg(F.min("_d").alias("_d"))
+            .groupBy(*key).agg(F.min(F.struct("_d", "zone")).alias("_best")))
+
+
 def nearest_label(targets: DataFrame, labels: DataFrame, key: list[str]) -> DataFrame:
     """For each target ``(*key, lat, lon)``, the nearest label ``(lat, lon, zone)``:
     ``(*key, predicted_zone, distance_m)``; distance ties go to the smaller zone.
@@ -49,9 +59,8 @@ def nearest_label(targets: DataFrame, labels: DataFrame, key: list[str]) -> Data
         probe = _with_cube(remaining, side)
         for c in CUBE:
             probe = probe.withColumn("_step", F.explode(around)).withColumn(c, F.col(c) + F.col("_step")).drop("_step")
-        best = (probe.join(near, CUBE)
-                .withColumn("_d", haversine_m(F.col("lat"), F.col("lon"), F.col("_llat"), F.col("_llon")))
-                .groupBy(*key).agg(F.min(F.struct("_d", "zone")).alias("_best")))
+        best = _nearest(probe.join(near, CUBE).withColumn(
+            "_d", haversine_m(F.col("lat"), F.col("lon"), F.col("_llat"), F.col("_llon"))), key)
         # The straight way between two places is shorter than the one over the ground.
         straight = 2 * F.sin(F.col("_best._d") / (2 * EARTH_RADIUS_M))
         sure = F.lit(True) if side == SIDES[-1] else straight < side * (1 - 1e-9)

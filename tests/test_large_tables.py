@@ -1,7 +1,10 @@
 """Visits are many: jobs neither sort them for a join nor read them more often than needed."""
 
+import re
+
 import pytest
 
+from headway.operators.zone_guess import _nearest
 from headway.plans import approx, frequency, timetable, zones
 
 
@@ -16,3 +19,10 @@ def test_visits_meet_their_trips_without_a_sort(spark, small_dir, job):
 
 def test_sampled_hours_read_visits_once(spark, small_dir):
     assert not [f for f in approx.sampled_zone_hours(spark, small_dir).inputFiles() if "stop_times" in f]
+
+
+def test_nearest_zone_is_found_without_sorting_pairs(spark):
+    pairs = spark.createDataFrame([("a", 2, 5.0), ("a", 1, 5.0), ("a", 0, 6.0)], "stop string, zone int, _d double")
+    found = _nearest(pairs, ["stop"])
+    assert re.findall(r"(\w+Aggregate)", plan(found))[-1] == "HashAggregate"
+    assert [tuple(r._best) for r in found.collect()] == [(5.0, 1)]
