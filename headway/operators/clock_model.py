@@ -7,7 +7,8 @@ placed between the trip's surrounding timed visits in proportion to the
 learned running times along the way (equal shares where a pair was never
 seen); blanks before the first or after the last timed visit are
 extrapolated with the learned times.  All steps are per-trip windows and
-aggregations, so the work is spread by trip.
+aggregations, so the work is spread by trip.  Trips with all their clocks need
+no estimate, so only the others are ordered and meet the learned times.
 """
 
 from __future__ import annotations
@@ -17,12 +18,18 @@ from pyspark.sql import functions as F
 
 from headway.functions.clock import service_minute
 from headway.functions.keys import stop_key
-from headway.operators.rows import TRIP_KEY, distinct_visits, trip_window
+from headway.operators.rows import TRIP_KEY, distinct_visits, join_trips, trip_window
+
+FILLED_COLUMNS = [*TRIP_KEY, "stop_sequence", "stop_id", "arrival_time", "timepoint",
+                  "estimated_minute", "estimated_time", "source"]
 
 
 def _ordered_visits(stop_times: DataFrame) -> DataFrame:
-    return (distinct_visits(stop_times)
-            .withColumn("_stop", stop_key("stop_id"))
+    return _keyed_visits(distinct_visits(stop_times))
+
+
+def _keyed_visits(visits: DataFrame) -> DataFrame:
+    return (visits.withColumn("_stop", stop_key("stop_id"))
             .withColumn("_minute", service_minute("arrival_time")))
 
 
@@ -46,12 +53,34 @@ def _clock_text(minute: Column) -> Column:
     return F.when(minute.isNotNull(), F.format_string("%02d:%02d:00", F.floor(minute / 60), minute % 60))
 
 
+def _with_gaps(stop_times: DataFrame) -> DataFrame:
+    """Visits, partitioned by trip, with ``_gaps``: a clock may be missing in their trip."""
+    gaps = (stop_times.where(service_minute("arrival_time").isNull()).select(*TRIP_KEY).dropDuplicates()
+            .withColumn("_gaps", F.lit(True)))
+    # A trip with a null in its key meets no row of ``gaps``.
+    no_key = F.col("feed_id").isNull() | F.col("trip_id").isNull()
+    return join_trips(stop_times.repartition(*TRIP_KEY), gaps, "left").withColumn("_gaps", F.coalesce("_gaps", no_key))
+
+
 def fill_missing_clocks(stop_times: DataFrame, model: DataFrame) -> DataFrame:
     """Every distinct visit with ``estimated_minute`` / ``estimated_time`` and
     ``source`` (``given``, ``interpolated``, ``extrapolated`` or null when
     the trip has no clock at all)."""
+    visits = _with_gaps(stop_times)
+    complete = visits.where(~F.col("_gaps")).drop("_gaps").dropDuplicates()
+    clock = F.col("arrival_time")
+    given = (complete.withColumn("estimated_minute", service_minute(clock))
+             .withColumn("estimated_time", F.concat(F.lpad(F.substring_index(clock, ":", 1), 2, "0"),
+                                                    F.substring(clock, -6, 4), F.lit("00")))
+             .withColumn("source", F.lit("given")))
+    gappy = visits.where("_gaps").drop("_gaps").dropDuplicates()
+    return given.select(*FILLED_COLUMNS).unionAll(_estimated(_keyed_visits(gappy), model))
+
+
+def _estimated(visits: DataFrame, model: DataFrame) -> DataFrame:
+    """Visits of trips with missing clocks, placed by the learned running times."""
     w = trip_window()
-    v = _ordered_visits(stop_times).withColumn("_prev_stop", F.lag("_stop").over(w))
+    v = visits.withColumn("_prev_stop", F.lag("_stop").over(w))
     # Learned time of the hop into each visit; the first visit's hop is 0.
     hop = (v.join(model.select(F.col("from_stop").alias("_prev_stop"), F.col("to_stop").alias("_stop"),
                                F.col("minutes").alias("_hop")), ["_prev_stop", "_stop"], "left")
@@ -75,10 +104,8 @@ def fill_missing_clocks(stop_times: DataFrame, model: DataFrame) -> DataFrame:
     source = (F.when(F.col("_minute").isNotNull(), F.lit("given"))
               .when(F.col("_prev").isNotNull() & F.col("_next").isNotNull(), F.lit("interpolated"))
               .when(F.col("_prev").isNotNull() | F.col("_next").isNotNull(), F.lit("extrapolated")))
-    out = ctx.withColumn("estimated_minute", F.round(est).cast("int")).withColumn("source", source)
-    return out.select(*TRIP_KEY, "stop_sequence", "stop_id", "arrival_time", "timepoint",
-                      "estimated_minute", _clock_text(F.col("estimated_minute")).alias("estimated_time"),
-                      "source")
+    return (ctx.withColumn("estimated_minute", F.round(est).cast("int")).withColumn("source", source)
+            .withColumn("estimated_time", _clock_text(F.col("estimated_minute"))).select(*FILLED_COLUMNS))
 
 
 def with_filled_clocks(stop_times: DataFrame, model: DataFrame) -> DataFrame:

@@ -171,6 +171,30 @@ def test_clock_model_recovers_hidden_clocks(spark, small_dir):
     assert errors[len(errors) // 2] <= 1
 
 
+def test_only_trips_with_missing_clocks_are_placed(spark, small_dir, monkeypatch):
+    """Visits of trips with all their clocks are given as they are, without meeting the learned times."""
+    from pyspark.sql import functions as F
+    placed = spark.sparkContext.accumulator(0)
+
+    def seen(stop):
+        placed.add(1)
+        return stop
+
+    monkeypatch.setattr(cm, "stop_key", F.udf(seen))
+    columns = spark.read.parquet(f"{small_dir}/stop_times.parquet").schema
+    clocks = {"full": ["7:00:59", "07:10:00", "26:05:00"], "gap": ["07:00:00", None, "07:10:00"]}
+    rows = [{"feed_id": "f", "trip_id": f"{kind}{i}", "stop_id": str(n), "stop_sequence": n, "arrival_time": clock}
+            for kind, copies in (("full", 50), ("gap", 1)) for i in range(copies) for n, clock in enumerate(clocks[kind])]
+    visits = spark.createDataFrame([tuple(r.get(c) for c in columns.names) for r in rows + rows[:3]], columns)
+    model = spark.createDataFrame([("0", "1", 2.0, 1), ("1", "2", 6.0, 1)], "from_stop string, to_stop string, minutes double, samples long")
+    got = {(r.trip_id, r.stop_sequence): (r.estimated_minute, r.estimated_time, r.source)
+           for r in cm.fill_missing_clocks(visits, model).collect()}
+    assert len(got) == 153
+    assert [got["full0", n] for n in range(3)] == [(420, "07:00:00", "given"), (430, "07:10:00", "given"), (1565, "26:05:00", "given")]
+    assert got["gap0", 1] == (423, "07:03:00", "interpolated")
+    assert placed.value <= 12
+
+
 def test_filled_zone_hours_recover_blanked_clocks(spark, tmp_path):
     """Blank the clocks of inner stops of a made-up feed whose buses run at a
     steady pace; filling them back gives the hours of the complete feed."""
