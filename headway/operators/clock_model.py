@@ -16,20 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.functions.clock import service_minute
+from headway.functions.clock import CLOCK_PATTERN, service_minute
 from headway.functions.keys import stop_key
-from headway.operators.rows import TRIP_KEY, distinct_visits, join_trips, trip_window
+from headway.operators.rows import TRIP_KEY, distinct_in_order, join_trips, trip_window
 
 FILLED_COLUMNS = [*TRIP_KEY, "stop_sequence", "stop_id", "arrival_time", "timepoint",
                   "estimated_minute", "estimated_time", "source"]
 
 
 def _ordered_visits(stop_times: DataFrame) -> DataFrame:
-    return _keyed_visits(distinct_visits(stop_times))
-
-
-def _keyed_visits(visits: DataFrame) -> DataFrame:
-    return (visits.withColumn("_stop", stop_key("stop_id"))
+    return (distinct_in_order(stop_times).withColumn("_stop", stop_key("stop_id"))
             .withColumn("_minute", service_minute("arrival_time")))
 
 
@@ -55,7 +51,8 @@ def _clock_text(minute: Column) -> Column:
 
 def _with_gaps(stop_times: DataFrame) -> DataFrame:
     """Visits, partitioned by trip, with ``_gaps``: a clock may be missing in their trip."""
-    gaps = (stop_times.where(service_minute("arrival_time").isNull()).select(*TRIP_KEY).dropDuplicates()
+    no_clock = ~F.coalesce(F.col("arrival_time").rlike(CLOCK_PATTERN), F.lit(False))
+    gaps = (stop_times.where(no_clock).select(*TRIP_KEY).dropDuplicates()
             .withColumn("_gaps", F.lit(True)))
     # A trip with a null in its key meets no row of ``gaps``.
     no_key = F.col("feed_id").isNull() | F.col("trip_id").isNull()
@@ -73,14 +70,13 @@ def fill_missing_clocks(stop_times: DataFrame, model: DataFrame) -> DataFrame:
              .withColumn("estimated_time", F.concat(F.lpad(F.substring_index(clock, ":", 1), 2, "0"),
                                                     F.substring(clock, -6, 4), F.lit("00")))
              .withColumn("source", F.lit("given")))
-    gappy = visits.where("_gaps").drop("_gaps").dropDuplicates()
-    return given.select(*FILLED_COLUMNS).unionAll(_estimated(_keyed_visits(gappy), model))
+    return given.select(*FILLED_COLUMNS).unionAll(_estimated(visits, model))
 
 
 def _estimated(visits: DataFrame, model: DataFrame) -> DataFrame:
-    """Visits of trips with missing clocks, placed by the learned running times."""
+    """Distinct visits of trips with missing clocks, placed by the learned running times."""
     w = trip_window()
-    v = visits.withColumn("_prev_stop", F.lag("_stop").over(w))
+    v = _ordered_visits(visits.where("_gaps").drop("_gaps")).withColumn("_prev_stop", F.lag("_stop").over(w))
     # Learned time of the hop into each visit; the first visit's hop is 0.
     hop = (v.join(model.select(F.col("from_stop").alias("_prev_stop"), F.col("to_stop").alias("_stop"),
                                F.col("minutes").alias("_hop")), ["_prev_stop", "_stop"], "left")
@@ -109,11 +105,10 @@ def _estimated(visits: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def with_filled_clocks(stop_times: DataFrame, model: DataFrame) -> DataFrame:
-    """Distinct visits whose blank arrival clocks are replaced by the model's
-    estimates; given clocks, and text that is present but not a clock, stay
-    as they are."""
-    filled = fill_missing_clocks(stop_times, model)
-    return filled.select(
-        *TRIP_KEY, "stop_sequence", "stop_id",
-        F.when(F.col("arrival_time").isNull(), F.col("estimated_time")).otherwise(F.col("arrival_time"))
-        .alias("arrival_time"), "timepoint")
+    """Visits whose blank arrival clocks are replaced by the model's estimates;
+    given clocks, and text that is present but not a clock, stay as they are.
+    Repeated visits may stay repeated."""
+    visits = _with_gaps(stop_times)
+    filled = _estimated(visits, model).withColumn("arrival_time", F.coalesce("arrival_time", "estimated_time"))
+    columns = [*TRIP_KEY, "stop_sequence", "stop_id", "arrival_time", "timepoint"]
+    return visits.where(~F.col("_gaps")).select(*columns).unionAll(filled.select(*columns))

@@ -195,6 +195,22 @@ def test_only_trips_with_missing_clocks_are_placed(spark, small_dir, monkeypatch
     assert placed.value <= 12
 
 
+def test_repeated_visits_are_dropped_while_sorting(spark):
+    """Learning running times sorts the visits anyway; a hash table of them all would not fit a task."""
+    from headway.operators.rows import distinct_in_order
+    columns = "feed_id string, trip_id string, stop_sequence int, stop_id string, arrival_time string, shape_dist_traveled double"
+    rows = [("f", "t", 1, "1", "07:00:00", 0.0), ("f", "t", 1, "1", "07:00:00", -0.0), ("f", "t", 1, "1", "07:00:00", 5.0),
+            ("f", "t", 2, "2", None, None), ("f", "t", 2, "2", None, None), ("f", None, 2, "2", None, None),
+            ("f", "t", 3, "3", "07:09:00", float("nan")), ("f", "t", 3, "3", "07:09:00", float("nan"))]
+    visits = spark.createDataFrame(rows + rows[:1], columns)
+    assert distinct_in_order(visits).count() == visits.dropDuplicates().count() == 5
+    assert distinct_in_order(visits, *visits.columns[:5]).count() == 4
+    model = cm.learn_running_times(visits)
+    assert [tuple(r) for r in model.collect()] == [("1", "1", 0.0, 1)]
+    plan = model._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and " HashAggregate" not in plan and "-HashAggregate" not in plan
+
+
 def test_filled_zone_hours_recover_blanked_clocks(spark, tmp_path):
     """Blank the clocks of inner stops of a made-up feed whose buses run at a
     steady pace; filling them back gives the hours of the complete feed."""
